@@ -289,3 +289,21 @@ def currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     vals = F.filter(F.array("listing_currency", "ratio_currency", "statement_currency"), lambda x: x.isNotNull())
     return out.select("ticker", "listing_currency", "ratio_currency", "statement_currency",
                       (F.size(F.array_distinct(vals)) <= 1).alias("consistent"))
+
+
+# ------------------------------------------------------------------ duplicates
+
+def duplicate_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide ratio-panel columns that repeat a later column over the whole table."""
+    from nordscreen.operators.dedup import ratio_duplicate_columns
+
+    facts = _pipe(spark, tables_dir).ratios.facts_with_position()
+    return ratio_duplicate_columns(R.ratio_wide_panel(facts), R.wide_names(facts))
+
+
+def duplicate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement line items whose whole series repeats an earlier item of the company."""
+    from nordscreen.operators.dedup import duplicate_series as find
+
+    panel, names = ST.statement_wide_panel(_pipe(spark, tables_dir).statements)
+    return find(panel, names)
