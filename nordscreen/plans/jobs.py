@@ -307,3 +307,19 @@ def duplicate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     panel, names = ST.statement_wide_panel(_pipe(spark, tables_dir).statements)
     return find(panel, names)
+
+
+# ------------------------------------------------------------------ fetch history
+
+def ratio_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each key-ratio fact with the interval it was current."""
+    from nordscreen.operators.history import ratio_fact_history as history
+
+    return history(Landing(spark, tables_dir).ratio_payloads)
+
+
+def payload_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How re-fetched key-ratio exports changed between their last two versions."""
+    from nordscreen.operators.history import payload_revisions as revisions
+
+    return revisions(Landing(spark, tables_dir).ratio_payloads)
