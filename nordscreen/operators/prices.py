@@ -114,8 +114,11 @@ def price_panel(winners: DataFrame, returns: DataFrame, pairs: DataFrame) -> Dat
 
 def price_unpivot(wide: DataFrame, symbols: list[str]) -> DataFrame:
     """Wide date-by-symbol matrices back to long rows, dropping missing prices."""
-    long = wide.unpivot(["trade_date"], symbols, "symbol", "adj_close")
-    return long.filter(F.col("adj_close").isNotNull()).select("symbol", "trade_date", "adj_close")
+    cells = F.array(*[F.struct(F.lit(s).alias("symbol"), F.col(f"`{s}`").cast("double").alias("adj_close"))
+                      for s in symbols])
+    long = wide.select("trade_date", F.explode(cells).alias("cell"))
+    return (long.select(F.col("cell.symbol").alias("symbol"), "trade_date", F.col("cell.adj_close").alias("adj_close"))
+            .filter(F.col("adj_close").isNotNull()))
 
 
 def price_restatements(daily_prices: DataFrame) -> DataFrame:
