@@ -48,7 +48,8 @@ def price_scan(daily_prices: DataFrame, symbols: DataFrame, params: ScreenParams
             .select("symbol", "trade_date", "adj_close"))
 
 
-def _window_filter(df: DataFrame, params: ScreenParams) -> DataFrame:
+def year_end_filter(df: DataFrame, params: ScreenParams) -> DataFrame:
+    """Rows dated 25-31 December of the screen years."""
     # Literal bounds first so the scan can skip row groups; then the exact days.
     df = df.filter((F.col("trade_date") >= F.lit(_dt.date(params.first_year, 12, params.window_first_day)))
                    & (F.col("trade_date") <= F.lit(_dt.date(params.last_year, 12, params.window_last_day))))
@@ -61,7 +62,7 @@ def year_end_window(daily_prices: DataFrame, symbols: DataFrame,
                     params: ScreenParams = ScreenParams()) -> DataFrame:
     """Resolved prices dated 25-31 December of each screen year:
     (symbol, year, trade_date, adj_close)."""
-    scanned = price_scan(_window_filter(daily_prices, params), symbols, params)
+    scanned = price_scan(year_end_filter(daily_prices, params), symbols, params)
     return scanned.select("symbol", F.year("trade_date").alias("year"), "trade_date", "adj_close")
 
 

@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from nordscreen.config import ScreenParams
 from nordscreen.operators import prices as P
@@ -20,17 +32,27 @@ from nordscreen.operators.statements import StatementParse
 from nordscreen.operators.universe import listing_universe_parts
 from nordscreen.streaming.incremental import BUCKET, BucketedIngest, bucket_of
 
-DAILY_PRICES_SCHEMA = StructType.fromDDL(
-    "symbol string, trade_date date, adj_close double, close double, volume bigint, "
-    "batch_id bigint, loaded_at timestamp")
-RATIO_PAYLOADS_SCHEMA = StructType.fromDDL("ticker string, fetched_at timestamp, payload string")
-STATEMENT_PAYLOADS_SCHEMA = StructType.fromDDL(
-    "ticker string, statement string, fetched_at timestamp, payload string")
-LISTING_FILES_SCHEMA = StructType.fromDDL("source string, body binary, landed_at timestamp")
 
+def _schema(*fields) -> StructType:
+    return StructType([StructField(name, kind, True) for name, kind in fields])
 
-def _schema_of(df: DataFrame) -> StructType:
-    return StructType(list(df.schema.fields))
+
+S, D, F64, I64, I32, TS = StringType(), DateType(), DoubleType(), LongType(), IntegerType(), TimestampType()
+
+DAILY_PRICES_SCHEMA = _schema(("symbol", S), ("trade_date", D), ("adj_close", F64), ("close", F64),
+                              ("volume", I64), ("batch_id", I64), ("loaded_at", TS))
+RESOLVED_SCHEMA = _schema(("symbol", S), ("trade_date", D), ("adj_close", F64), ("close", F64),
+                          ("volume", I64), ("batch_id", I64))
+RETURNS_SCHEMA = _schema(("symbol", S), ("year", I32), ("eoy_price", F64), ("annual_return", F64))
+RATIO_PAYLOADS_SCHEMA = _schema(("ticker", S), ("fetched_at", TS), ("payload", S))
+STATEMENT_PAYLOADS_SCHEMA = _schema(("ticker", S), ("statement", S), ("fetched_at", TS), ("payload", S))
+LISTING_FILES_SCHEMA = _schema(("source", S), ("body", BinaryType()), ("landed_at", TS))
+RATIO_FACT_SCHEMA = _schema(("ticker", S), ("section", S), ("metric", S), ("metric_no", I32), ("period_no", I32),
+                            ("period_label", S), ("period_end", D), ("year", I32), ("value", F64),
+                            ("currency", S))
+REJECT_SCHEMA = _schema(("ticker", S), ("stage", S), ("reason", S))
+UNIVERSE_SCHEMA = _schema(("source", S), ("row_no", I32), ("name", S), ("ticker", S), ("symbol", S),
+                          ("currency", S), ("is_benchmark", BooleanType()))
 
 
 # ------------------------------------------------------------------ prices
@@ -43,9 +65,7 @@ def price_batch_ingest(spark: SparkSession, root: str, buckets: int = 16) -> Buc
 
 
 def resolved_price_table(ingest: BucketedIngest) -> DataFrame:
-    schema = StructType.fromDDL("symbol string, trade_date date, adj_close double, close double, "
-                                "volume bigint, batch_id bigint")
-    return ingest.result("resolved", schema)
+    return ingest.result("resolved", RESOLVED_SCHEMA)
 
 
 def year_end_stream(spark: SparkSession, root: str, symbols: DataFrame,
@@ -57,7 +77,7 @@ def year_end_stream(spark: SparkSession, root: str, symbols: DataFrame,
     returns move with it.
     """
     def prepare(batch: DataFrame) -> DataFrame:
-        return P._window_filter(batch, params)
+        return P.year_end_filter(batch, params)
 
     def compute(rows: DataFrame) -> dict[str, DataFrame]:
         touched = rows.select(BUCKET).distinct()
@@ -74,8 +94,7 @@ def year_end_stream(spark: SparkSession, root: str, symbols: DataFrame,
 def year_end_returns(ingest: BucketedIngest, symbols: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:
     """Stored returns on the full grid of the given symbols (symbols whose
     buckets never saw a delivery read as unpriced)."""
-    schema = StructType.fromDDL("symbol string, year int, eoy_price double, annual_return double")
-    stored = ingest.result("returns", schema)
+    stored = ingest.result("returns", RETURNS_SCHEMA)
     grid = symbols.select("symbol", F.explode(F.sequence(F.lit(params.first_year), F.lit(params.last_year)))
                           .alias("year"))
     return (grid.join(stored, ["symbol", "year"], "left")
@@ -96,12 +115,6 @@ def ratio_ingest(spark: SparkSession, root: str, buckets: int = 16, prefix: str
     return BucketedIngest(spark, root, RATIO_PAYLOADS_SCHEMA, "ticker", compute, buckets)
 
 
-RATIO_FACT_SCHEMA = StructType.fromDDL(
-    "ticker string, section string, metric string, metric_no int, period_no int, period_label string, "
-    "period_end date, year int, value double, currency string")
-REJECT_SCHEMA = StructType.fromDDL("ticker string, stage string, reason string")
-
-
 def statement_ingest(spark: SparkSession, root: str, params: ScreenParams = ScreenParams(),
                      buckets: int = 16, prefix: str = "") -> BucketedIngest:
     """Statement fetches -> stored statement-table rows, unit rows and rejects of
@@ -115,8 +128,8 @@ def statement_ingest(spark: SparkSession, root: str, params: ScreenParams = Scre
 
 
 def statement_table_schema(params: ScreenParams = ScreenParams()) -> StructType:
-    years = ", ".join(f"year_{y} decimal(20,5)" for y in sinks.statement_year_columns(params.as_of))
-    return StructType.fromDDL(f"table_name string, ticker string, id int, parent_id int, item string, {years}")
+    years = [(f"year_{y}", DecimalType(20, 5)) for y in sinks.statement_year_columns(params.as_of)]
+    return _schema(("table_name", S), ("ticker", S), ("id", I32), ("parent_id", I32), ("item", S), *years)
 
 
 # ------------------------------------------------------------------ listings
@@ -130,5 +143,3 @@ def listing_ingest(spark: SparkSession, root: str, buckets: int = 16) -> Buckete
     return BucketedIngest(spark, root, LISTING_FILES_SCHEMA, "source", compute, buckets)
 
 
-UNIVERSE_SCHEMA = StructType.fromDDL(
-    "source string, row_no int, name string, ticker string, symbol string, currency string, is_benchmark boolean")
