@@ -271,3 +271,11 @@ def stale_payloads(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | N
     return (ratios.unionByName(stmts).filter(F.col("last_fetched_at") < cutoff)
             .select("ticker", "kind", "last_fetched_at",
                     whole_days_between(F.col("last_fetched_at"), F.lit(as_of)).alias("age_days")))
+
+
+def winner_signal_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that a company beats the benchmark next year, learned from the screen."""
+    from nordscreen.operators.model import winner_signal_model as fit_and_score
+
+    pipe = _pipe(spark, tables_dir)
+    return fit_and_score(pipe.screen, pipe.combined)
