@@ -184,3 +184,42 @@ def price_gaps(scanned: DataFrame, params: ScreenParams = ScreenParams(), max_mi
                    (F.coalesce("ref_days", F.lit(0)) - F.coalesce("days", F.lit(0))).cast("int").alias("missing"),
                    F.coalesce("window_days", F.lit(0)).cast("int").alias("window_days")))
     return out.filter((F.col("missing") > max_missing) | (F.col("window_days") == 0))
+
+
+# DuckDB statements of what resolved_prices, price_restatements and
+# late_price_batches return, over a view named daily_prices.
+RESOLVED_PRICES_SQL = """
+SELECT symbol, trade_date, adj_close, close, volume, batch_id
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                                   ORDER BY loaded_at DESC, batch_id DESC) AS rn
+      FROM daily_prices)
+WHERE rn = 1
+"""
+
+PRICE_RESTATEMENTS_SQL = """
+WITH d AS (SELECT DISTINCT symbol, trade_date, batch_id, loaded_at, adj_close FROM daily_prices),
+g AS (
+  SELECT symbol, trade_date,
+         first(adj_close ORDER BY loaded_at, batch_id) AS first_adj_close,
+         first(adj_close ORDER BY loaded_at DESC, batch_id DESC) AS current_adj_close,
+         CAST(count(DISTINCT batch_id) AS INTEGER) AS batches,
+         CAST(count(DISTINCT adj_close) + max(CASE WHEN adj_close IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS n_values
+  FROM d GROUP BY symbol, trade_date)
+SELECT symbol, trade_date, first_adj_close, current_adj_close, batches, n_values AS "values"
+FROM g WHERE n_values > 1
+"""
+
+LATE_PRICE_BATCHES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM daily_prices),
+b AS (SELECT batch_id, min(trade_date) AS first_date, max(trade_date) AS last_date,
+             CAST(count(DISTINCT symbol) AS INTEGER) AS symbols, count(*) AS row_count,
+             max(loaded_at) AS loaded_at
+      FROM d GROUP BY batch_id),
+f AS (SELECT symbol, trade_date, min(loaded_at) AS first_loaded FROM daily_prices GROUP BY symbol, trade_date),
+r AS (SELECT DISTINCT d.batch_id FROM d JOIN f USING (symbol, trade_date) WHERE f.first_loaded < d.loaded_at)
+SELECT b.batch_id, first_date, last_date, symbols, row_count, loaded_at,
+       CAST(CAST(timezone('UTC', loaded_at) AS DATE) - last_date AS INTEGER) AS days_late,
+       r.batch_id IS NOT NULL AS redelivery
+FROM b LEFT JOIN r ON b.batch_id = r.batch_id
+WHERE CAST(timezone('UTC', loaded_at) AS DATE) - last_date > 31
+"""

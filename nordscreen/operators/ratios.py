@@ -39,10 +39,13 @@ def _clean_value(cell):
 class RatioParse:
     """Every derived table of one set of key-ratio payloads.
 
-    Built lazily from one DataFrame of payload rows; the steps share the
-    latest-fetch aggregation, which partitions everything by ticker.
-    ``by_fetch=True`` parses every distinct fetch instead of the latest one,
-    with ``fetched_at`` as part of the document key.
+    Built lazily from one DataFrame of payload rows. The latest-fetch
+    aggregation hash-partitions the documents by ticker; every later step is a
+    window or aggregation keyed by the document (or the document and block),
+    which that partitioning already satisfies, so parsing a document never
+    shuffles again. The layout table has one row per block position and is
+    broadcast. ``by_fetch=True`` parses every distinct fetch instead of the
+    latest one, with ``fetched_at`` as part of the document key.
     """
 
     def __init__(self, ratio_payloads: DataFrame, layout=None, by_fetch: bool = False):
@@ -55,6 +58,7 @@ class RatioParse:
         else:
             docs = latest_exports(ratio_payloads).withColumn("doc", F.col("ticker"))
         self.exports = docs
+        self._annotated_df = None
 
     # Document key: the ticker, or the ticker and fetch time when parsing every fetch.
     @property
@@ -62,25 +66,48 @@ class RatioParse:
         return ["ticker", "fetched_at"] if self.by_fetch else ["ticker"]
 
     def lines(self) -> DataFrame:
-        lines = export_lines(self.exports.withColumnRenamed("ticker", "_t").withColumnRenamed("doc", "ticker"))
-        return lines
+        """(ticker, line_no, line); ``ticker`` holds the document key."""
+        return export_lines(self.exports.withColumnRenamed("ticker", "_t").withColumnRenamed("doc", "ticker"))
 
-    def _blocks(self) -> DataFrame:
-        return section_blocks(self.lines())
+    def _annotated(self) -> DataFrame:
+        """Block rows of every document with document- and block-level facts
+        attached by windows, and the layout match.
+
+        The result is hash-partitioned by document once, so the kept rows, the
+        block selection and the per-document status all read one shared
+        exchange instead of re-running the windows.
+        """
+        if self._annotated_df is None:
+            self._annotated_df = self._build_annotated().repartition("doc")
+        return self._annotated_df
+
+    def _build_annotated(self) -> DataFrame:
+        doc = Window.partitionBy("doc")
+        blk = Window.partitionBy("doc", "block_no")
+        first_row = F.col("row_no") == 0
+        header = first_row & F.coalesce(F.get("cells", 1).rlike(_PERIOD), F.lit(False))
+        layout = F.broadcast(layout_table(self.spark, self.layout))
+        rows = (section_blocks(self.lines()).withColumnRenamed("ticker", "doc")
+                .withColumn("n_blocks", F.max("block_no").over(doc) + 1)
+                .withColumn("header", F.max(F.when((F.col("block_no") == 0) & first_row, F.col("cells"))).over(doc))
+                .withColumn("head", F.max(F.when(first_row, F.get("cells", 0))).over(blk))
+                .withColumn("n_periods", F.max(F.size("cells")).over(blk) - 1)
+                .withColumn("has_header", F.max(header).over(blk))
+                .withColumn("is_header", header)
+                .join(layout, "block_no", "left"))
+        kept = ((~F.col("untitled")) & (F.col("n_blocks") >= RATIO_MIN_BLOCKS) & F.col("section").isNotNull()
+                & ((F.col("title") == F.col("expected")) | (F.col("head") == F.col("expected"))))
+        return rows.withColumn("kept", F.coalesce(kept, F.lit(False)))
 
     def blocks(self) -> DataFrame:
         """(doc, block_no, title, row_no, cells) for documents with titled data."""
-        return (self._blocks().filter(~F.col("untitled"))
+        return (section_blocks(self.lines()).filter(~F.col("untitled"))
                 .withColumnRenamed("ticker", "doc")
                 .select("doc", "block_no", "title", "row_no", "cells"))
 
     def _doc_keys(self) -> DataFrame:
         return self.exports.select("doc", *self._doc_cols)
 
-    def _block_counts(self) -> DataFrame:
-        return (self.blocks().groupBy("doc")
-                .agg((F.max("block_no") + 1).alias("n_blocks")))
-
     def selected(self) -> DataFrame:
         """Kept blocks of documents with at least the layout's number of blocks:
         (doc, block_no, section).
@@ -89,50 +116,30 @@ class RatioParse:
         carry the first section's name inline, as the first cell of the block's
         header row after a document title line, match on that cell instead.
         """
-        layout = F.broadcast(layout_table(self.spark, self.layout))
-        heads = (self.blocks().filter(F.col("row_no") == 0)
-                 .select("doc", "block_no", "title", F.get("cells", 0).alias("head")))
-        enough = self._block_counts().filter(F.col("n_blocks") >= RATIO_MIN_BLOCKS)
-        return (heads.join(enough, "doc", "left_semi")
-                .join(layout, "block_no")
-                .filter((F.col("title") == F.col("expected")) | (F.col("head") == F.col("expected")))
+        return (self._annotated().filter(F.col("kept") & (F.col("row_no") == 0))
                 .select("doc", "block_no", "section"))
 
-    def _periods(self) -> DataFrame:
-        """Period header of each document: block 0's first row."""
-        return (self.blocks().filter((F.col("block_no") == 0) & (F.col("row_no") == 0))
-                .select("doc", F.get("cells", 1).alias("first_period"), F.col("cells").alias("header")))
-
     def _kept_rows(self) -> DataFrame:
-        """Rows of kept blocks with the header row dropped and the period count."""
-        width = Window.partitionBy("doc", "block_no")
-        rows = (self.blocks()
-                .join(self.selected(), ["doc", "block_no"])
-                .withColumn("n_periods", F.max(F.size("cells")).over(width) - 1))
-        header = (F.col("row_no") == 0) & F.coalesce(F.get("cells", 1).rlike(_PERIOD), F.lit(False))
-        drops = F.max(F.when(header, 1).otherwise(0)).over(width)
-        return (rows.withColumn("_drop", drops).filter(~header)
-                .withColumn("metric_no", (F.col("row_no") - F.col("_drop")).cast("int"))
-                .select("doc", "block_no", "section", "metric_no",
-                        F.get("cells", 0).alias("metric"), "cells", "n_periods"))
+        """Metric rows of kept blocks (header row dropped) with period headers."""
+        return (self._annotated().filter(F.col("kept") & ~F.col("is_header"))
+                .withColumn("metric_no", (F.col("row_no") - F.col("has_header").cast("int")).cast("int"))
+                .select("doc", "block_no", "section", "metric_no", F.get("cells", 0).alias("metric"), "cells",
+                        "n_periods", F.get("header", 1).alias("first_period"), "header"))
 
     def _status(self) -> DataFrame:
-        """(doc, reason) of every document that cannot be used; null reason when usable."""
-        ex = self.exports.select("doc", "payload")
-        flags = (self._blocks().withColumnRenamed("ticker", "doc").groupBy("doc")
-                 .agg(F.max("untitled").alias("untitled")))
-        counts = self._block_counts()
-        periods = self._periods().select("doc", F.col("first_period").rlike(_PERIOD).alias("period_ok"))
-        kept = self._kept_rows()
-        bad_values = (kept.select("doc", F.explode(F.slice("cells", 2, 1 << 20)).alias("cell"))
-                      .withColumn("v", _clean_value(F.col("cell")))
-                      .filter((F.col("v") != "") & ~is_decimal_text(F.col("v")))
-                      .select("doc").distinct().withColumn("bad_value", F.lit(True)))
-        first_kf = (kept.filter((F.col("section") == KEY_FINANCIALS) & (F.col("metric_no") == 0))
-                    .select("doc", mil_currency(F.col("metric")).alias("currency")))
-        status = (ex.join(flags, "doc", "left").join(counts, "doc", "left")
-                  .join(periods, "doc", "left").join(bad_values, "doc", "left")
-                  .join(first_kf, "doc", "left"))
+        """(doc, reason, currency) of every document; null reason when usable."""
+        rows = self._annotated()
+        metric = F.col("kept") & ~F.col("is_header")
+        bad = F.exists(F.slice("cells", 2, 1 << 20),
+                       lambda c: (_clean_value(c) != "") & ~is_decimal_text(_clean_value(c)))
+        first_kf = (metric & (F.col("section") == KEY_FINANCIALS)
+                    & (F.col("row_no") - F.col("has_header").cast("int") == 0))
+        per_doc = (rows.groupBy("doc")
+                   .agg(F.max("untitled").alias("untitled"), F.max("n_blocks").alias("n_blocks"),
+                        F.max(F.get("header", 1).rlike(_PERIOD)).alias("period_ok"),
+                        F.max(metric & bad).alias("bad_value"),
+                        F.max(F.when(first_kf, mil_currency(F.get("cells", 0)))).alias("currency")))
+        status = self.exports.select("doc", "payload").join(per_doc, "doc", "left")
         reason = (F.when(F.col("payload").isNull() | (F.regexp_replace("payload", r"(?U)\s+", "") == ""),
                          F.lit("empty payload"))
                   .when(F.coalesce(F.col("untitled"), F.lit(False)), F.lit("data line before any title"))
@@ -155,14 +162,11 @@ class RatioParse:
 
     def facts_with_position(self) -> DataFrame:
         """Facts of accepted documents, with the block position for ordering."""
-        periods = self._periods()
         facts = (self._kept_rows()
                  .join(self.accepted(), "doc")
-                 .join(periods, "doc")
                  .withColumn("period_no", F.explode(F.sequence(F.lit(0), F.col("n_periods") - 1)))
                  .withColumn("period_no", F.col("period_no").cast("int"))
-                 .withColumn("raw", F.get("cells", F.col("period_no") + 1))
-                 .withColumn("clean", _clean_value(F.col("raw")))
+                 .withColumn("clean", _clean_value(F.get("cells", F.col("period_no") + 1)))
                  .withColumn("value", F.when(F.col("clean") != "", F.col("clean").try_cast("double")))
                  .withColumn("period_end", fiscal_period_end(F.col("first_period"), F.col("period_no")))
                  .withColumn("period_label", F.get("header", F.col("period_no") + 1)))

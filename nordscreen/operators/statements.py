@@ -28,7 +28,10 @@ class StatementParse:
     def __init__(self, statement_payloads: DataFrame):
         latest = latest_fetch(statement_payloads.select("ticker", "statement", "fetched_at", "payload"),
                               ["ticker", "statement"])
-        self.parsed = parse_statements(latest)
+        # One exchange after the parse: every table below reads it (Spark reuses
+        # the exchange), so each payload is parsed in Python once, and the rows
+        # are co-located by ticker for the ticker-keyed steps that follow.
+        self.parsed = parse_statements(latest).repartition("ticker")
 
     def statement_rejects(self) -> DataFrame:
         """(ticker, statement, reason) of statements whose latest payload is unusable."""

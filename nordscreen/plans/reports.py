@@ -279,3 +279,28 @@ def winner_signal_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     pipe = _pipe(spark, tables_dir)
     return fit_and_score(pipe.screen, pipe.combined)
+
+
+# DuckDB statements of what stale_payloads and duplicate_landings return, over
+# views named after the landing tables.
+STALE_PAYLOADS_SQL = """
+WITH last AS (
+  SELECT ticker, 'ratios' AS kind, max(fetched_at) AS last_fetched_at FROM ratio_payloads GROUP BY ticker
+  UNION ALL
+  SELECT ticker, 'statements' AS kind, max(fetched_at) AS last_fetched_at FROM statement_payloads GROUP BY ticker)
+SELECT ticker, kind, last_fetched_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(last_fetched_at)) / 86400000000.0)
+            AS INTEGER) AS age_days
+FROM last
+WHERE last_fetched_at < TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 365 DAY
+"""
+
+DUPLICATE_LANDINGS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name,
+       (SELECT count(*) FROM {table}) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS extra_copies,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table})
+                              GROUP BY {key} HAVING count(*) > 1)) AS repeated_keys"""
+    for table, key in [("listing_files", "source"), ("listing_pages", "url"), ("ratio_payloads", "ticker"),
+                       ("statement_payloads", "ticker"), ("daily_prices", "symbol")])
