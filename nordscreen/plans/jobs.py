@@ -323,3 +323,15 @@ def payload_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nordscreen.operators.history import payload_revisions as revisions
 
     return revisions(Landing(spark, tables_dir).ratio_payloads)
+
+
+# ------------------------------------------------------------------ quarantines
+
+def listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing lines quarantined for having too few fields for their exchange."""
+    return U.listing_rejects(Landing(spark, tables_dir).listing_files)
+
+
+def statement_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unusable latest statement payload with the rule it fails."""
+    return _pipe(spark, tables_dir).statements.statement_rejects()
