@@ -95,21 +95,28 @@ def benchmark_returns(returns: DataFrame, benchmark: str) -> DataFrame:
             .select("year", F.col("annual_return").alias("benchmark_return")))
 
 
-def benchmark_winner(returns: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:
-    """Winner flag of each non-benchmark symbol-year: 1 when its annual return
-    beats the benchmark's by more than the margin, else 0 (also when either is null)."""
+def winner_flags(returns: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:
+    """Every non-benchmark symbol-year of the return grid with its year-end price,
+    the benchmark's return and the winner flag: 1 when the annual return beats
+    the benchmark's by more than the margin, else 0 (also when either is null)."""
     bench = F.broadcast(benchmark_returns(returns, params.benchmark))
     beat = F.col("annual_return") > F.col("benchmark_return") + F.lit(params.margin)
     return (returns.filter(F.col("symbol") != params.benchmark)
             .join(bench, "year", "left")
-            .select("symbol", "year", "annual_return", "benchmark_return",
+            .select("symbol", "year", "eoy_price", "annual_return", "benchmark_return",
                     F.when(beat, 1).otherwise(0).cast("int").alias("winner_12m")))
 
 
-def price_panel(winners: DataFrame, returns: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Year-end price, annual return and winner flag per listed (ticker, symbol) and year."""
-    per_symbol = (winners.join(returns.select("symbol", "year", "eoy_price"), ["symbol", "year"]))
-    return (pairs.join(per_symbol, "symbol")
+def benchmark_winner(returns: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:
+    """(symbol, year, annual_return, benchmark_return, winner_12m) of every
+    non-benchmark symbol-year."""
+    return winner_flags(returns, params).drop("eoy_price")
+
+
+def price_panel(flags: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Year-end price, annual return and winner flag per listed (ticker, symbol)
+    and year; ``flags`` is the output of :func:`winner_flags`."""
+    return (pairs.join(flags, "symbol")
             .select("ticker", "symbol", "year", "eoy_price", "annual_return", "winner_12m"))
 
 

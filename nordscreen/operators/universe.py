@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nordscreen.config import BENCHMARK_SYMBOL
@@ -21,21 +21,27 @@ def decode_utf8_dropping_invalid(body):
     return F.regexp_replace(F.expr(f"make_valid_utf8(cast({body} as string))"), "�", "")
 
 
-def listing_tsv_scan(listing_files: DataFrame) -> DataFrame:
-    """Rows of non-empty tab-separated fields of every '.txt' listing file:
-    (source, row_no, fields).
+def listing_file_rows(listing_files: DataFrame) -> DataFrame:
+    """(source, rows): the kept lines of every '.txt' listing file as arrays of
+    non-empty tab-separated fields, in file order.
 
     Lines split at '\\n' lose one trailing '\\r'; empty fields are dropped, so
-    later fields shift left; lines with no field left are dropped.
+    later fields shift left; lines with no field left are dropped. All of it
+    is array work inside the file's own row: no window and no shuffle.
     """
     text = (listing_files.filter(F.col("source").endswith(".txt"))
             .select("source", decode_utf8_dropping_invalid("body").alias("text")))
-    lines = (text.select("source", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-             .withColumn("fields", F.array_remove(F.split("line", "\t"), ""))
-             .filter(F.size("fields") > 0))
-    w = Window.partitionBy("source").orderBy("line_no")
-    return lines.select("source", (F.row_number().over(w) - 1).cast("int").alias("row_no"), "fields")
+    fields = F.transform(F.split("text", "\n"),
+                         lambda line: F.array_remove(F.split(F.regexp_replace(line, r"\r\z", ""), "\t"), ""))
+    return text.select("source", F.filter(fields, lambda f: F.size(f) > 0).alias("rows"))
+
+
+def listing_tsv_scan(listing_files: DataFrame) -> DataFrame:
+    """Rows of non-empty tab-separated fields of every '.txt' listing file:
+    (source, row_no, fields), row_no counting kept lines from 0."""
+    return (listing_file_rows(listing_files)
+            .select("source", F.posexplode("rows").alias("row_no", "fields"))
+            .select("source", F.col("row_no").cast("int"), "fields"))
 
 
 def _required_fields(source):
@@ -71,13 +77,13 @@ def listing_universe(listing_files: DataFrame, benchmark: str = BENCHMARK_SYMBOL
 
 def listing_universe_parts(listing_files: DataFrame, benchmark: str = BENCHMARK_SYMBOL):
     """(universe, rejects) of the listing files."""
-    rows = listing_tsv_scan(listing_files)
+    files = listing_file_rows(listing_files)
+    rows = (files.select("source", F.posexplode("rows").alias("row_no", "fields"))
+            .withColumn("row_no", F.col("row_no").cast("int")))
     enough = F.size("fields") >= _required_fields(F.col("source"))
     good = _universe_rows(rows.filter(enough), "source")
-    counts = rows.groupBy("source").agg(F.count("*").alias("n"))
-    files = (listing_files.filter(F.col("source").endswith(".txt")).select("source").distinct()
-             .join(counts, "source", "left").fillna(0, ["n"]))
-    universe = good.unionByName(_benchmark_rows(files, benchmark))
+    counts = files.select("source", F.size("rows").alias("n"))
+    universe = good.unionByName(_benchmark_rows(counts, benchmark))
     rejects = rows.filter(~enough).select("source", "row_no", "fields",
                                           F.lit("too few fields").alias("reason"))
     return universe, rejects

@@ -62,7 +62,7 @@ class Pipeline:
 
     @cached_property
     def price_panel(self) -> DataFrame:
-        return P.price_panel(self.winners, self.returns, self.pairs)
+        return P.price_panel(P.winner_flags(self.returns, self.params), self.pairs)
 
     # ------------------------------------------------------------ fundamentals
     @cached_property
