@@ -20,6 +20,7 @@ from nordscreen.functions import (
     mil_currency,
     panel_year,
 )
+from nordscreen.session import shared_dir
 from nordscreen.sources.ratio_exports import export_lines, latest_exports, section_blocks
 
 _PERIOD = r"^\d{4}-\d{2}$"
@@ -48,8 +49,10 @@ class RatioParse:
     latest one, with ``fetched_at`` as part of the document key.
     """
 
-    def __init__(self, ratio_payloads: DataFrame, layout=None, by_fetch: bool = False):
+    def __init__(self, ratio_payloads: DataFrame, layout=None, by_fetch: bool = False,
+                 materialize: bool = True):
         self.spark = ratio_payloads.sparkSession
+        self.materialize = materialize
         self.layout = layout or RATIO_LAYOUT
         self.by_fetch = by_fetch
         if by_fetch:
@@ -73,12 +76,17 @@ class RatioParse:
         """Block rows of every document with document- and block-level facts
         attached by windows, and the layout match.
 
-        The result is hash-partitioned by document once, so the kept rows, the
-        block selection and the per-document status all read one shared
-        exchange instead of re-running the windows.
+        The result is written once to the shared checkpoint folder (still
+        partitioned by document), so the kept rows, the block selection and
+        the per-document status all read it instead of re-running the windows,
+        and a lost executor never forces the parse to run again.
         """
         if self._annotated_df is None:
-            self._annotated_df = self._build_annotated().repartition("doc")
+            annotated = self._build_annotated()
+            if self.materialize:
+                shared_dir(self.spark)
+                annotated = annotated.checkpoint(eager=True)
+            self._annotated_df = annotated
         return self._annotated_df
 
     def _build_annotated(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nordscreen.config import STATEMENT_INPUTS, STATEMENT_PANEL_ORDER, STATEMENTS
 from nordscreen.functions import fiscal_period_end, panel_year
+from nordscreen.session import shared_dir
 from nordscreen.sources import html_extract
 from nordscreen.sources.tables import latest_fetch
 
@@ -25,13 +26,22 @@ class StatementParse:
     """Every derived table of one set of statement payloads (latest fetch per
     ticker and statement), sharing one parse pass."""
 
-    def __init__(self, statement_payloads: DataFrame):
+    def __init__(self, statement_payloads: DataFrame, materialize: bool = True):
+        spark = statement_payloads.sparkSession
         latest = latest_fetch(statement_payloads.select("ticker", "statement", "fetched_at", "payload"),
                               ["ticker", "statement"])
-        # One exchange after the parse: every table below reads it (Spark reuses
-        # the exchange), so each payload is parsed in Python once, and the rows
-        # are co-located by ticker for the ticker-keyed steps that follow.
-        self.parsed = parse_statements(latest).repartition("ticker")
+        # Spread the payloads over all shuffle partitions before the Python
+        # parse (a size-based coalesce would put small inputs in one task), and
+        # keep them co-located by ticker for the ticker-keyed steps after it.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parsed = parse_statements(latest.repartition(parts, "ticker"))
+        if materialize:
+            # Every statement table reads the parse; writing it once to the
+            # shared checkpoint folder means each payload is parsed once, and a
+            # lost executor never forces a re-parse of finished partitions.
+            shared_dir(spark)
+            parsed = parsed.checkpoint(eager=True)
+        self.parsed = parsed
 
     def statement_rejects(self) -> DataFrame:
         """(ticker, statement, reason) of statements whose latest payload is unusable."""

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,21 +60,10 @@ def panel_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_screen(pipe: Pipeline, root: str) -> DataFrame:
     """The whole chain in one job: writes the rejects table and the stored
     screen (a full new version each run, so rerunning on unchanged input gives
-    identical tables) and returns the stored screen.
-
-    The parsed payloads feed both outputs, so they are kept (memory, then
-    disk) for the two writes and released after; a lost executor only means
-    recomputing its partitions from the lineage.
-    """
-    shared = [pipe.statements.parsed, pipe.ratios._annotated()]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        VersionedTable(pipe.spark, f"{root}/ingest_rejects", ["ticker", "stage"]).write(pipe.rejects)
-        return sinks.screen_store(pipe.spark, root).write(pipe.screen)
-    finally:
-        for df in shared:
-            df.unpersist()
+    identical tables) and returns the stored screen. Both outputs read the
+    same checkpointed payload parses, so no payload is parsed twice."""
+    VersionedTable(pipe.spark, f"{root}/ingest_rejects", ["ticker", "stage"]).write(pipe.rejects)
+    return sinks.screen_store(pipe.spark, root).write(pipe.screen)
 
 
 def raw_to_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
