@@ -5,7 +5,7 @@ Key-ratio sections have one table each, with a column per metric. They are
 kept in one long, table-partitioned dataset (``table_name`` selects a table)
 with a column catalogue holding each column's comment, so all sections are
 written by one job and a new metric never rewrites a schema; the wide form of
-any section is one pivot away (:func:`ratio_section_table`).
+any section is one pivot away (:meth:`RatioStore.section_table`).
 """
 
 from __future__ import annotations
@@ -117,11 +117,15 @@ def screen_store(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def write_snapshot(screen: DataFrame, path: str) -> DataFrame:
-    """Writes the screen partitioned by year (replacing any earlier snapshot at
-    ``path``) and reads it back with the same columns and types."""
-    screen.write.mode("overwrite").partitionBy("year").parquet(path)
+    """Writes the screen partitioned by year as a new version of the snapshot
+    at ``path`` (so a rewrite replaces the earlier snapshot for readers; no
+    files are removed) and reads it back with the same columns and types."""
+    table = VersionedTable(screen.sparkSession, path, ["ticker", "year", "symbol", "currency"], ["year"])
+    table.write(screen)
     return read_snapshot(screen.sparkSession, path, screen.schema)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """The newest snapshot version at ``path``."""
+    table = VersionedTable(spark, path, ["ticker", "year", "symbol", "currency"], ["year"])
+    return table.read(schema).select(*schema.fieldNames())

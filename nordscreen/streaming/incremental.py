@@ -5,13 +5,14 @@ folder (``trigger(availableNow=True)``) hands each micro-batch to
 ``foreachBatch``, and the query's checkpoint records which files were
 processed, so a run that stops anywhere resumes where it left off.
 
-Every micro-batch does two idempotent steps:
+Every micro-batch does two steps, both append-only (nothing is deleted):
 
-1. append its rows to an arrival log, partitioned by key bucket and by the
-   micro-batch id; a replayed micro-batch overwrites its own partitions;
+1. append its rows to an arrival log partitioned by key bucket; a replayed
+   micro-batch appends its rows again, which the latest-wins rules below
+   treat as the exact repeats they are;
 2. recompute the stored result for every key bucket the micro-batch touched,
-   from *all* logged rows of those buckets, and overwrite just those bucket
-   partitions (dynamic partition overwrite).
+   from *all* logged rows of those buckets, and append it as a new version of
+   those buckets. Readers take the newest version of each bucket.
 
 Because each touched bucket is recomputed from the whole log with the
 latest-wins rules of the batch jobs, the stored result always equals one
@@ -21,6 +22,7 @@ or restarts. Writes are proportional to the touched buckets, not the table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from nordscreen.operators.store import list_children
 
 BUCKET = "_bucket"
-EPOCH = "_epoch"
+VERSION = "_version"
 PRESENT = "_present"
 
 
@@ -48,50 +50,55 @@ def bucket_of(col, buckets: int):
 
 
 class BucketedTable:
-    """A table partitioned by key bucket whose buckets are replaced whole.
+    """A table partitioned by key bucket whose buckets are replaced whole by
+    appending a new version of them.
 
     A recomputed bucket may have no rows left; it still gets one placeholder
-    row (``_present`` false) so that its partition is overwritten and the old
-    rows are gone. Readers see only present rows.
+    row (``_present`` false) so that its new version exists and hides the old
+    rows. Readers see only present rows of each bucket's newest version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def replace_buckets(self, df: DataFrame) -> None:
-        """Overwrites the bucket partitions present in ``df`` (which carries
-        ``_bucket``); other buckets are untouched."""
-        (df.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def replace_touched(self, result: DataFrame, touched: DataFrame) -> None:
-        """Replaces the ``touched`` buckets (a ``_bucket`` column) with ``result``."""
+    def replace_touched(self, result: DataFrame, touched: DataFrame, epoch_id: int) -> None:
+        """New version of the ``touched`` buckets (a ``_bucket`` column) holding ``result``."""
+        version = f"{epoch_id:012d}-{uuid.uuid4().hex}"
         holders = touched.select(BUCKET, F.lit(False).alias(PRESENT))
-        rows = result.withColumn(PRESENT, F.lit(True)).unionByName(holders, allowMissingColumns=True)
-        self.replace_buckets(rows)
+        rows = (result.withColumn(PRESENT, F.lit(True)).unionByName(holders, allowMissingColumns=True)
+                .withColumn(VERSION, F.lit(version)))
+        rows.write.mode("append").partitionBy(BUCKET, VERSION).parquet(self.path)
 
     def read(self, schema=None) -> DataFrame | None:
         if not any(n.startswith(f"{BUCKET}=") for n in list_children(self.spark, self.path)):
             return None
         reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(_extended(schema, (PRESENT, "boolean"), (BUCKET, "integer")))
-        return reader.parquet(self.path).filter(F.col(PRESENT)).drop(PRESENT, BUCKET)
+            reader = reader.schema(_extended(schema, (PRESENT, "boolean"), (BUCKET, "integer"),
+                                             (VERSION, "string")))
+        df = reader.parquet(self.path)
+        # One row per bucket: bounded by the bucket count, so it is broadcast.
+        newest = df.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+        return (df.join(F.broadcast(newest), [BUCKET, VERSION]).filter(F.col(PRESENT))
+                .drop(PRESENT, BUCKET, VERSION))
+
 
+class ArrivalLog:
+    """Every arrived row, partitioned by key bucket (append-only)."""
 
-class ArrivalLog(BucketedTable):
-    """Every arrived row, partitioned by key bucket and micro-batch id."""
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
 
-    def append(self, rows: DataFrame, epoch_id: int) -> None:
-        (rows.withColumn(EPOCH, F.lit(epoch_id)).write.option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").partitionBy(BUCKET, EPOCH).parquet(self.path))
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
     def rows_of(self, buckets: DataFrame, schema) -> DataFrame:
         """Logged rows of the given buckets (``buckets`` has a ``_bucket`` column)."""
-        full = _extended(schema, (BUCKET, "integer"), (EPOCH, "integer"))
+        full = _extended(schema, (BUCKET, "integer"))
         return (self.spark.read.schema(full).parquet(self.path)
-                .join(F.broadcast(buckets), BUCKET, "left_semi").drop(EPOCH))
+                .join(F.broadcast(buckets), BUCKET, "left_semi"))
 
 
 def run_until_caught_up(source: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -127,12 +134,12 @@ class BucketedIngest:
     def _process(self, batch: DataFrame, epoch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
         rows = rows.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-        self.log.append(rows, epoch_id)
+        self.log.append(rows)
         touched = rows.select(BUCKET).distinct()
         logged = self.log.rows_of(touched, self.schema)
         for name, result in self.compute(logged).items():
             out = result.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-            self.table(name).replace_touched(out, touched)
+            self.table(name).replace_touched(out, touched, epoch_id)
 
     def run(self, arrival_dir: str, max_files_per_trigger: int | None = None) -> None:
         """Processes every file that has arrived and is not yet recorded in the checkpoint."""
