@@ -52,28 +52,30 @@ def section_blocks(lines: DataFrame) -> DataFrame:
 
     A data line has at least five commas (quoted ones included). Any other line
     ends the current block and, unless blank, becomes the title of the blocks
-    that follow. Output: (ticker, block_no, title, row_no, header, cells) plus
+    that follow. Output: (ticker, block_no, title, row_no, cells) plus
     ``untitled`` marking tickers with a data line before any title.
     """
     w = Window.partitionBy("ticker").orderBy("line_no")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_ticker = Window.partitionBy("ticker")
     is_data = F.regexp_count(F.col("line"), F.lit(",")) >= 5
+    # Blocks are runs of consecutive data lines, so a row's number within its
+    # block is its distance from the run's first line; every window here
+    # shares the one (ticker, line_no) sort.
     marked = (lines
               .withColumn("is_data", is_data)
               .withColumn("title_line", F.when(~F.col("is_data") & (F.col("line") != ""), F.col("line")))
               .withColumn("starts", F.col("is_data") & ~F.coalesce(F.lag("is_data").over(w), F.lit(False)))
               .withColumn("run", F.sum(F.col("starts").cast("int")).over(running))
+              .withColumn("run_start", F.max(F.when(F.col("starts"), F.col("line_no"))).over(running))
               .withColumn("title", F.last("title_line", ignorenulls=True).over(running))
+              .withColumn("untitled", F.max(F.col("is_data") & F.col("title").isNull()).over(per_ticker))
               .filter("is_data"))
-    per_ticker = Window.partitionBy("ticker")
-    in_run = Window.partitionBy("ticker", "run").orderBy("line_no")
-    return (marked
-            .withColumn("untitled", F.max(F.col("title").isNull()).over(per_ticker))
-            .select("ticker", "untitled",
-                    (F.col("run") - 1).cast("int").alias("block_no"),
-                    "title",
-                    (F.row_number().over(in_run) - 1).cast("int").alias("row_no"),
-                    csv_cells(F.col("line")).alias("cells")))
+    return marked.select("ticker", "untitled",
+                         (F.col("run") - 1).cast("int").alias("block_no"),
+                         "title",
+                         (F.col("line_no") - F.col("run_start")).cast("int").alias("row_no"),
+                         csv_cells(F.col("line")).alias("cells"))
 
 
 def section_split(lines: DataFrame) -> DataFrame:
