@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Benchmark index symbol appended to every listing, and the margin a stock must
 # beat the benchmark's annual return by to count as a winner.
@@ -92,10 +92,9 @@ class ScreenParams:
     years: int = SCREEN_YEARS
     benchmark: str = BENCHMARK_SYMBOL
     margin: float = WINNER_MARGIN
-    year_basis: str = "start"  # 'start' (reference keying) or 'end'
+    year_basis: str = "start"  # 'start': year in which a fiscal period starts; 'end': in which it ends
     window_first_day: int = YEAR_END_FIRST_DAY
     window_last_day: int = YEAR_END_LAST_DAY
-    extra: dict = field(default_factory=dict)
 
     @property
     def first_year(self) -> int:
