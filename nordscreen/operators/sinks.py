@@ -129,3 +129,49 @@ def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """The newest snapshot version at ``path``."""
     table = VersionedTable(spark, path, ["ticker", "year", "symbol", "currency"], ["year"])
     return table.read(schema).select(*schema.fieldNames())
+
+
+def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                 batch_size: int = 10000) -> None:
+    """Publishes a stored table to a database through JDBC.
+
+    The JDBC writer has no keyed upsert, so the merge happens in the versioned
+    store and the merged table is published whole; ``batch_size`` rows go per
+    round trip.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    df.write.jdbc(url, table, mode="overwrite", properties=props)
+
+
+# Column names of the combined panel in the upper-case, source-suffixed style
+# (label without spaces or currency, plus 1 for key ratios, 2 for statements,
+# 3 for prices), for callers that keep spreadsheets keyed on those names.
+SOURCE_SUFFIXED_NAMES = {
+    "basic_shares": "BASIC_NOS2",
+    "book_value_per_share": "BOOKVALUEPERSHARE*1",
+    "eoy_price": "EOY_PRICE3",
+    "short_term_debt": "SHORT-TERMDEBT1",
+    "long_term_debt": "LONG-TERMDEBT1",
+    "cash": "CASHANDCASHEQUIVALENTS2",
+    "ebitda": "EBITDA2",
+    "revenue": "REVENUE2",
+    "operating_expenses": "OPERATINGEXPENSES2",
+    "eps": "EARNINGSPERSHARE1",
+    "assets": "ASSETS2",
+    "current_liabilities": "TOTALCURRENTLIABILITIES1",
+    "roa": "RETURNONASSETS%1",
+    "operating_cash_flow": "OPERATINGCASHFLOWMIL1",
+    "net_income": "NETINCOMEMIL1",
+    "current_ratio": "CURRENTRATIO1",
+    "shares_mil": "SHARESMIL1",
+    "gross_margin": "GROSSMARGIN%1",
+    "asset_turnover": "ASSETTURNOVER1",
+    "roic": "RETURNONINVESTEDCAPITAL%1",
+    "winner_12m": "12MWINNER3",
+}
+
+
+def with_source_suffixed_names(panel: DataFrame) -> DataFrame:
+    """The combined panel with its input columns renamed to the source-suffixed style."""
+    return panel.select(*[F.col(c).alias(SOURCE_SUFFIXED_NAMES.get(c, c)) for c in panel.columns])

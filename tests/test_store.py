@@ -43,3 +43,18 @@ def test_snapshot_round_trip_keeps_non_finite(spark, scratch):
     got = sorted((r.ticker, r.year, str(r.v)) for r in back.collect())
     assert got == [("A", 2020, "inf"), ("A", 2021, "nan"), ("B", 2020, "-1.0")]
     assert sinks.write_snapshot(df, f"{scratch}/snap").count() == 3
+
+
+def test_publish_to_embedded_database(spark, scratch):
+    schema = "ticker string, fiscal_year_end int, currency string"
+    df = spark.createDataFrame([("X", 9, "NOK"), ("Y", 6, "EUR")], schema)
+    url = f"jdbc:derby:memory:units{abs(hash(scratch))};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    sinks.publish_jdbc(df, url, "UNITS", props)
+    back = spark.read.jdbc(url, "UNITS", properties=props)
+    assert sorted(map(tuple, back.collect())) == [("X", 9, "NOK"), ("Y", 6, "EUR")]
+
+
+def test_source_suffixed_names(spark):
+    df = spark.createDataFrame([("A", 2020, 1.0, 0)], "ticker string, year int, roa double, winner_12m int")
+    assert sinks.with_source_suffixed_names(df).columns == ["ticker", "year", "RETURNONASSETS%1", "12MWINNER3"]
