@@ -96,12 +96,14 @@ class RatioParse:
         header = first_row & F.coalesce(F.get("cells", 1).rlike(_PERIOD), F.lit(False))
         layout = F.broadcast(layout_table(self.spark, self.layout))
         rows = (section_blocks(self.lines()).withColumnRenamed("ticker", "doc")
-                .withColumn("n_blocks", F.max("block_no").over(doc) + 1)
-                .withColumn("header", F.max(F.when((F.col("block_no") == 0) & first_row, F.col("cells"))).over(doc))
-                .withColumn("head", F.max(F.when(first_row, F.get("cells", 0))).over(blk))
-                .withColumn("n_periods", F.max(F.size("cells")).over(blk) - 1)
-                .withColumn("has_header", F.max(header).over(blk))
-                .withColumn("is_header", header)
+                .withColumns({
+                    "n_blocks": F.max("block_no").over(doc) + 1,
+                    "header": F.max(F.when((F.col("block_no") == 0) & first_row, F.col("cells"))).over(doc),
+                    "head": F.max(F.when(first_row, F.get("cells", 0))).over(blk),
+                    "n_periods": F.max(F.size("cells")).over(blk) - 1,
+                    "has_header": F.max(header).over(blk),
+                    "is_header": header,
+                })
                 .join(layout, "block_no", "left"))
         kept = ((~F.col("untitled")) & (F.col("n_blocks") >= RATIO_MIN_BLOCKS) & F.col("section").isNotNull()
                 & ((F.col("title") == F.col("expected")) | (F.col("head") == F.col("expected"))))
@@ -170,14 +172,16 @@ class RatioParse:
 
     def facts_with_position(self) -> DataFrame:
         """Facts of accepted documents, with the block position for ordering."""
+        clean = _clean_value(F.get("cells", F.col("period_no") + 1))
         facts = (self._kept_rows()
                  .join(self.accepted(), "doc")
-                 .withColumn("period_no", F.explode(F.sequence(F.lit(0), F.col("n_periods") - 1)))
-                 .withColumn("period_no", F.col("period_no").cast("int"))
-                 .withColumn("clean", _clean_value(F.get("cells", F.col("period_no") + 1)))
-                 .withColumn("value", F.when(F.col("clean") != "", F.col("clean").try_cast("double")))
-                 .withColumn("period_end", fiscal_period_end(F.col("first_period"), F.col("period_no")))
-                 .withColumn("period_label", F.get("header", F.col("period_no") + 1)))
+                 .select("*", F.explode(F.sequence(F.lit(0), F.col("n_periods") - 1)).alias("_pn"))
+                 .withColumn("period_no", F.col("_pn").cast("int"))
+                 .withColumns({
+                     "value": F.when(clean != "", clean.try_cast("double")),
+                     "period_end": fiscal_period_end(F.col("first_period"), F.col("period_no")),
+                     "period_label": F.get("header", F.col("period_no") + 1),
+                 }))
         return (facts.join(self._doc_keys(), "doc")
                 .select(*self._doc_cols, "block_no", "section", "metric", "metric_no", "period_no",
                         "period_label", "period_end", panel_year(F.col("period_end")).alias("year"),

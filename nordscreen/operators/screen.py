@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordscreen.config import RATIO_COLUMNS, STATEMENT_COLUMNS
@@ -43,38 +43,28 @@ def combined_panel(ratio_panel: DataFrame, price_panel: DataFrame, statement_pan
     ).select(*COMBINED_COLUMNS)
 
 
-def _valuations(on_zero: str) -> list[Column]:
+def valuation_ratios(panel: DataFrame, on_zero: str = "inf") -> DataFrame:
+    """Adds the eight valuation columns. ``on_zero='inf'`` gives +inf, -inf or NaN
+    on a zero divisor (the screen's rule, with +inf ebitda yield cleared to 0);
+    ``on_zero='null'`` gives null instead. Three projections in all."""
+    if on_zero not in ("inf", "null"):
+        raise ValueError("on_zero must be 'inf' or 'null'")
     d = div if on_zero == "inf" else div_or_null
     shares, price = F.col("basic_shares"), F.col("eoy_price")
-    book_value = shares * F.col("book_value_per_share")
     ev = F.when((shares == 0) | (price == 0), F.lit(0.0)).otherwise(
         shares * price + F.col("short_term_debt") + F.col("long_term_debt") - F.col("cash"))
+    base = panel.withColumns({"book_value": shares * F.col("book_value_per_share"), "enterprise_value": ev})
     ebitda_yield = d(F.col("ebitda"), F.col("enterprise_value"))
     if on_zero == "inf":
         ebitda_yield = F.when(ebitda_yield == F.lit(float("inf")), F.lit(0.0)).otherwise(ebitda_yield)
-    return [
-        book_value.alias("book_value"),
-        ev.alias("enterprise_value"),
-        ("book_to_market", d(F.col("book_value"), F.col("enterprise_value"))),
-        ("ebitda_yield", ebitda_yield),
-        ("ebit", F.col("revenue") - F.col("operating_expenses")),
-        ("ebit_yield", d(F.col("ebit"), F.col("enterprise_value"))),
-        ("eps_yield", d(F.col("eps"), F.col("eoy_price"))),
-        ("roce", d(F.col("ebitda"), F.col("assets") - F.col("current_liabilities"))),
-    ]
-
-
-def valuation_ratios(panel: DataFrame, on_zero: str = "inf") -> DataFrame:
-    """Adds the eight valuation columns. ``on_zero='inf'`` gives +inf, -inf or NaN
-    on a zero divisor (the screen's rule, with +inf ebitda yield cleared to 0);
-    ``on_zero='null'`` gives null instead."""
-    if on_zero not in ("inf", "null"):
-        raise ValueError("on_zero must be 'inf' or 'null'")
-    cols = _valuations(on_zero)
-    out = panel.select("*", cols[0], cols[1])
-    for name, expr in cols[2:]:
-        out = out.withColumn(name, expr)
-    return out
+    ratios = base.withColumns({
+        "book_to_market": d(F.col("book_value"), F.col("enterprise_value")),
+        "ebitda_yield": ebitda_yield,
+        "ebit": F.col("revenue") - F.col("operating_expenses"),
+        "eps_yield": d(F.col("eps"), F.col("eoy_price")),
+        "roce": d(F.col("ebitda"), F.col("assets") - F.col("current_liabilities")),
+    })
+    return ratios.withColumn("ebit_yield", d(F.col("ebit"), F.col("enterprise_value")))
 
 
 def piotroski_signals(panel: DataFrame) -> DataFrame:
@@ -112,9 +102,9 @@ def screen(panel: DataFrame) -> DataFrame:
     """Valuation ratios, the nine signals as a digit string, the score and the
     two sort keys for every row of the combined panel."""
     scored = piotroski_signals(valuation_ratios(panel, "inf"))
-    return (scored
-            .withColumn("signals", F.concat(*[F.col(n).cast("string") for n in SIGNAL_COLUMNS]))
-            .withColumn("quality_sort_key", F.col("piotroski_score") * F.col("roic"))
-            .withColumn("value_quality_sort_key",
-                        F.col("ebitda_yield") * F.col("roic") * F.col("piotroski_score"))
-            .select(*SCREEN_COLUMNS))
+    return scored.select(
+        *PANEL_KEYS, *VALUATION_COLUMNS,
+        F.concat(*[F.col(n).cast("string") for n in SIGNAL_COLUMNS]).alias("signals"),
+        "piotroski_score",
+        (F.col("piotroski_score") * F.col("roic")).alias("quality_sort_key"),
+        (F.col("ebitda_yield") * F.col("roic") * F.col("piotroski_score")).alias("value_quality_sort_key"))

@@ -62,14 +62,18 @@ def section_blocks(lines: DataFrame) -> DataFrame:
     # Blocks are runs of consecutive data lines, so a row's number within its
     # block is its distance from the run's first line; every window here
     # shares the one (ticker, line_no) sort.
-    marked = (lines
-              .withColumn("is_data", is_data)
-              .withColumn("title_line", F.when(~F.col("is_data") & (F.col("line") != ""), F.col("line")))
-              .withColumn("starts", F.col("is_data") & ~F.coalesce(F.lag("is_data").over(w), F.lit(False)))
-              .withColumn("run", F.sum(F.col("starts").cast("int")).over(running))
-              .withColumn("run_start", F.max(F.when(F.col("starts"), F.col("line_no"))).over(running))
-              .withColumn("title", F.last("title_line", ignorenulls=True).over(running))
-              .withColumn("untitled", F.max(F.col("is_data") & F.col("title").isNull()).over(per_ticker))
+    flagged = lines.withColumns({
+        "is_data": is_data,
+        "title_line": F.when(~is_data & (F.col("line") != ""), F.col("line")),
+    })
+    started = flagged.withColumn(
+        "starts", F.col("is_data") & ~F.coalesce(F.lag("is_data").over(w), F.lit(False)))
+    runs = started.withColumns({
+        "run": F.sum(F.col("starts").cast("int")).over(running),
+        "run_start": F.max(F.when(F.col("starts"), F.col("line_no"))).over(running),
+        "title": F.last("title_line", ignorenulls=True).over(running),
+    })
+    marked = (runs.withColumn("untitled", F.max(F.col("is_data") & F.col("title").isNull()).over(per_ticker))
               .filter("is_data"))
     return marked.select("ticker", "untitled",
                          (F.col("run") - 1).cast("int").alias("block_no"),
