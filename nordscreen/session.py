@@ -29,14 +29,17 @@ def shared_dir(spark: SparkSession) -> str:
     Only where the session has neither, as in a local test session, is a fresh
     local folder made and set as the checkpoint folder.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
     local = tempfile.mkdtemp(prefix="run-")
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
+    sc.setCheckpointDir(os.path.join(local, "checkpoints"))
     return local
 
 
