@@ -71,3 +71,33 @@ def test_fact_history_matches_a_replay(spark):
     assert [(r.valid_from.date(), r.valid_to.date() if r.valid_to else None) for r in dropped] == [(d[0], d[4])]
     keys = hist.groupBy(*FACT_KEY, "valid_from").count().filter("count > 1").count()
     assert keys == 0
+
+
+def test_approximate_statistics_within_their_bounds(spark, mid_dir):
+    import math
+
+    from nordscreen.operators import prices as P
+    from nordscreen.plans import jobs, reports
+    from nordscreen.sources.tables import Landing
+
+    resolved = P.resolved_prices(Landing(spark, mid_dir).daily_prices).filter(F.col("adj_close").isNotNull())
+    exact = {r.year: r.n for r in resolved.groupBy(F.year("trade_date").alias("year"))
+             .agg(F.countDistinct("symbol").alias("n")).collect()}
+    approx = {r.year: r.symbols_estimate for r in reports.approx_symbols_per_year(spark, mid_dir).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[y] - exact[y]) <= 0.05 * exact[y] for y in exact)
+
+    returns = jobs.annual_return(spark, mid_dir).filter((F.col("symbol") != "^GDAXI")
+                                                        & F.col("annual_return").isNotNull())
+    values = {}
+    for r in returns.collect():
+        values.setdefault(r.year, []).append(r.annual_return)
+    for r in reports.approx_return_quantiles(spark, mid_dir).collect():
+        vals = sorted(values[r.year])
+        n = len(vals)
+        assert r.n == n
+        for q, got in ((0.1, r.q10), (0.5, r.q50), (0.9, r.q90)):
+            want_rank = math.ceil(q * n)
+            assert got in vals
+            got_rank = vals.index(got) + 1
+            assert abs(got_rank - want_rank) <= max(1, 0.01 * n)
