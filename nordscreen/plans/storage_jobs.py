@@ -110,13 +110,34 @@ def changed_scope(spark: SparkSession, tables_dir: str, since: _dt.datetime) ->
     return new_ratio.unionByName(new_stmt).unionByName(new_listed).unionByName(by_price).distinct()
 
 
+class ScopedLanding(Landing):
+    """The landing tables restricted to what a set of tickers' screen rows read:
+    their exports and statements, and the prices of the symbols they are
+    listed under (listing files stay whole, so symbol pairs are complete)."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, tickers: DataFrame):
+        super().__init__(spark, base_dir)
+        self.tickers = tickers
+
+    def table(self, name: str) -> DataFrame:
+        df = super().table(name)
+        if name in ("ratio_payloads", "statement_payloads"):
+            return df.join(self.tickers, "ticker", "left_semi")
+        if name == "daily_prices":
+            full = Pipeline(self.spark, self.base_dir)
+            symbols = full.pairs.join(self.tickers, "ticker", "left_semi").select("symbol")
+            return df.join(symbols, "symbol", "left_semi")
+        return df
+
+
 def refresh_screen(spark: SparkSession, tables_dir: str, stored_root: str, since: _dt.datetime) -> DataFrame:
     """Refreshes the stored screen after rows landed at or after ``since``.
 
-    Only tickers touched by new rows are recomputed; their stored rows are
-    replaced by what the full inputs now produce (so rows no longer produced
-    disappear) and all other stored rows stay.
+    Only tickers touched by new rows are recomputed, from inputs restricted to
+    those tickers (their payloads are the only ones parsed); their stored rows
+    are replaced by what the full inputs now produce (so rows no longer
+    produced disappear) and all other stored rows stay.
     """
     scope = changed_scope(spark, tables_dir, since)
-    fresh = Pipeline(spark, tables_dir).screen.join(scope, "ticker", "left_semi")
+    fresh = Pipeline(spark, tables_dir, landing=ScopedLanding(spark, tables_dir, scope)).screen
     return sinks.screen_store(spark, stored_root).delete_and_upsert(fresh, scope, ["ticker"])
