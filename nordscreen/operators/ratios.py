@@ -21,7 +21,7 @@ from nordscreen.functions import (
     panel_year,
 )
 from nordscreen.session import shared_dir
-from nordscreen.sources.ratio_exports import export_lines, latest_exports, section_blocks
+from nordscreen.sources.ratio_exports import export_lines, latest_exports, section_blocks, section_split
 
 _PERIOD = r"^\d{4}-\d{2}$"
 
@@ -69,8 +69,8 @@ class RatioParse:
         return ["ticker", "fetched_at"] if self.by_fetch else ["ticker"]
 
     def lines(self) -> DataFrame:
-        """(ticker, line_no, line); ``ticker`` holds the document key."""
-        return export_lines(self.exports.withColumnRenamed("ticker", "_t").withColumnRenamed("doc", "ticker"))
+        """(doc, line_no, line) of every document."""
+        return export_lines(self.exports, key="doc")
 
     def _annotated(self) -> DataFrame:
         """Block rows of every document with document- and block-level facts
@@ -95,7 +95,7 @@ class RatioParse:
         first_row = F.col("row_no") == 0
         header = first_row & F.coalesce(F.get("cells", 1).rlike(_PERIOD), F.lit(False))
         layout = F.broadcast(layout_table(self.spark, self.layout))
-        rows = (section_blocks(self.lines()).withColumnRenamed("ticker", "doc")
+        rows = (section_blocks(self.lines(), key="doc")
                 .withColumns({
                     "n_blocks": F.max("block_no").over(doc) + 1,
                     "header": F.max(F.when((F.col("block_no") == 0) & first_row, F.col("cells"))).over(doc),
@@ -111,9 +111,7 @@ class RatioParse:
 
     def blocks(self) -> DataFrame:
         """(doc, block_no, title, row_no, cells) for documents with titled data."""
-        return (section_blocks(self.lines()).filter(~F.col("untitled"))
-                .withColumnRenamed("ticker", "doc")
-                .select("doc", "block_no", "title", "row_no", "cells"))
+        return section_split(self.lines(), key="doc")
 
     def _doc_keys(self) -> DataFrame:
         return self.exports.select("doc", *self._doc_cols)

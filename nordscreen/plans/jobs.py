@@ -16,7 +16,6 @@ from nordscreen.operators import universe as U
 from nordscreen.operators import ratios as R
 from nordscreen.operators import statements as ST
 from nordscreen.plans.pipeline import Pipeline
-from nordscreen.sources.ratio_exports import section_split
 from nordscreen.sources.tables import Landing
 
 
@@ -138,12 +137,12 @@ def zero_return_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratio_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered, trimmed lines of each company's latest key-ratio export."""
-    return _pipe(spark, tables_dir).ratios.lines()
+    return _pipe(spark, tables_dir).ratios.lines().withColumnRenamed("doc", "ticker")
 
 
 def ratio_section_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titled blocks of CSV data rows of each latest export."""
-    return section_split(_pipe(spark, tables_dir).ratios.lines())
+    return _pipe(spark, tables_dir).ratios.blocks().withColumnRenamed("doc", "ticker")
 
 
 def ratio_section_select(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def latest_exports(ratio_payloads: DataFrame) -> DataFrame:
     return latest_fetch(ratio_payloads.select("ticker", "fetched_at", "payload"), ["ticker"])
 
 
-def export_lines(exports: DataFrame) -> DataFrame:
-    """Ordered, trimmed lines of each export: (ticker, line_no, line).
+def export_lines(exports: DataFrame, key: str = "ticker") -> DataFrame:
+    """Ordered, trimmed lines of each export: (key, line_no, line).
 
     The payload is split at '\\n' (a final line break starts no line); each line
     loses surrounding white space, '\\r' included. Null or empty payloads give no rows.
@@ -32,8 +32,8 @@ def export_lines(exports: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("payload"), r"\n\z", "")
     return (exports
             .filter(F.col("payload").isNotNull() & (F.length("payload") > 0))
-            .select("ticker", F.posexplode(F.split(body, "\n")).alias("line_no", "raw"))
-            .select("ticker", F.col("line_no").cast("int"),
+            .select(key, F.posexplode(F.split(body, "\n")).alias("line_no", "raw"))
+            .select(key, F.col("line_no").cast("int"),
                     F.regexp_replace("raw", _EDGE_SPACE, "").alias("line")))
 
 
@@ -47,7 +47,7 @@ def csv_cells(line):
         .otherwise(f))
 
 
-def section_blocks(lines: DataFrame) -> DataFrame:
+def section_blocks(lines: DataFrame, key: str = "ticker") -> DataFrame:
     """Titled blocks of CSV data rows, with one flag row per ticker.
 
     A data line has at least five commas (quoted ones included). Any other line
@@ -55,9 +55,9 @@ def section_blocks(lines: DataFrame) -> DataFrame:
     that follow. Output: (ticker, block_no, title, row_no, cells) plus
     ``untitled`` marking tickers with a data line before any title.
     """
-    w = Window.partitionBy("ticker").orderBy("line_no")
+    w = Window.partitionBy(key).orderBy("line_no")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_ticker = Window.partitionBy("ticker")
+    per_ticker = Window.partitionBy(key)
     is_data = F.regexp_count(F.col("line"), F.lit(",")) >= 5
     # Blocks are runs of consecutive data lines, so a row's number within its
     # block is its distance from the run's first line; every window here
@@ -75,15 +75,15 @@ def section_blocks(lines: DataFrame) -> DataFrame:
     })
     marked = (runs.withColumn("untitled", F.max(F.col("is_data") & F.col("title").isNull()).over(per_ticker))
               .filter("is_data"))
-    return marked.select("ticker", "untitled",
+    return marked.select(key, "untitled",
                          (F.col("run") - 1).cast("int").alias("block_no"),
                          "title",
                          (F.col("line_no") - F.col("run_start")).cast("int").alias("row_no"),
                          csv_cells(F.col("line")).alias("cells"))
 
 
-def section_split(lines: DataFrame) -> DataFrame:
-    """Blocks of tickers whose data lines all follow a title:
-    (ticker, block_no, title, row_no, cells)."""
-    return (section_blocks(lines).filter(~F.col("untitled"))
-            .select("ticker", "block_no", "title", "row_no", "cells"))
+def section_split(lines: DataFrame, key: str = "ticker") -> DataFrame:
+    """Blocks of documents whose data lines all follow a title:
+    (key, block_no, title, row_no, cells)."""
+    return (section_blocks(lines, key).filter(~F.col("untitled"))
+            .select(key, "block_no", "title", "row_no", "cells"))

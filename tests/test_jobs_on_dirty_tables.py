@@ -80,8 +80,7 @@ CASES = [
 def test_job_key_is_unique(spark, odd_dir, job, key):
     df = job(spark, odd_dir)
     assert set(key) <= set(df.columns)
-    dupes = df.groupBy(*key) \
-        .count().filter(F.col("count") > 1)
+    dupes = df.groupBy(*key).count().filter(F.col("count") > 1)
     assert dupes.count() == 0
 
 
