@@ -87,3 +87,20 @@ def section_split(lines: DataFrame, key: str = "ticker") -> DataFrame:
     (key, block_no, title, row_no, cells)."""
     return (section_blocks(lines, key).filter(~F.col("untitled"))
             .select(key, "block_no", "title", "row_no", "cells"))
+
+
+# DuckDB statement of what the export-lines job returns, over a view named
+# ratio_payloads (white space trimmed: space, tab, line breaks, U+0085, U+00A0).
+RATIO_EXPORT_LINES_SQL = r"""
+WITH ranked AS (
+  SELECT ticker, payload, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) AS rn
+  FROM ratio_payloads),
+latest AS (
+  SELECT ticker,
+         CASE WHEN suffix(payload, chr(10)) THEN left(payload, length(payload) - 1) ELSE payload END AS body
+  FROM ranked WHERE rn = 1 AND payload IS NOT NULL AND length(payload) > 0),
+parts AS (SELECT ticker, string_split(body, chr(10)) AS lines FROM latest)
+SELECT ticker, CAST(i - 1 AS INTEGER) AS line_no,
+       trim(lines[i], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160)) AS line
+FROM parts, range(1, len(lines) + 1) AS t(i)
+"""

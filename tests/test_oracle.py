@@ -9,6 +9,7 @@ import pytest
 
 from nordscreen.operators import prices
 from nordscreen.plans import jobs, reports
+from nordscreen.sources import ratio_exports
 from nordscreen.sources.tables import LANDING_TABLES
 
 CASES = [
@@ -17,6 +18,7 @@ CASES = [
     ("late_price_batches", jobs.late_price_batches, prices.LATE_PRICE_BATCHES_SQL),
     ("stale_payloads", reports.stale_payloads, reports.STALE_PAYLOADS_SQL),
     ("duplicate_landings", reports.duplicate_landings, reports.DUPLICATE_LANDINGS_SQL),
+    ("ratio_export_lines", jobs.ratio_export_lines, ratio_exports.RATIO_EXPORT_LINES_SQL),
 ]
 
 
