@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nordscreen.llm.hidden_markov import score_texts
 from nordscreen.llm.mixing import mix_sources
 from nordscreen.llm.quality import document_statistics, fit_discriminant, score_documents
 from nordscreen.llm.simhash import simhash_groups
@@ -74,3 +75,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = prefix_counts(read_table(spark, sf_dir, "documents"), tokenizer_path())
     return counts.select("doc_id", "n_bytes", n_tokens().alias("n_tokens"), (n_tokens() > TOKEN_LIMIT).alias("over_limit"),
                          bytes_within(TOKEN_LIMIT).alias("bytes_within_limit"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document, learned from six sevenths of them."""
+    return score_texts(read_table(spark, sf_dir, "documents"), remainder("doc_id", 7) == 2)

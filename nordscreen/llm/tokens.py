@@ -1,10 +1,11 @@
 """Token ids of whole texts, with every distinct piece encoded once.
 
 A byte-level BPE tokenizer never joins characters across the border between a
-visible character and the white space after it. So a text's ids are those of
-its pieces, end to end, where a piece is white space and what follows it up to
-the next white space. Pieces repeat a great deal: each worker encodes a piece
-the first time it meets it and looks it up afterwards.
+visible character and the white space after it, nor between a letter and the
+symbol after it. So a text's ids are those of its pieces, end to end, where a
+piece is a word with the white space before it, or symbols. Pieces repeat a
+great deal: each worker encodes a piece the first time it meets it and looks it
+up afterwards.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from nordscreen.llm.words import text_bytes
 REMEMBERED = 600_000
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+_LETTER = np.array([c < 128 and chr(c).isalpha() for c in range(256)])
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces begin: at each text's start, and at a space or line end after a visible character.
+def piece_starts(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Where pieces begin: at each text's start, at a space or line end after a visible character, and at one of
+    ``symbols`` after a letter.
 
     White space beyond ASCII begins with the bytes C2, E1 9A, E2 80, E2 81 or
     E3 80; after a character that begins so, no piece starts.
@@ -37,6 +40,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     second, first = data[wide - 2].astype(np.int32), data[np.maximum(wide - 3, 0)].astype(np.int32)
     doubtful = (second == 0xC2) | np.isin((first << 8) | second, [0xE19A, 0xE280, 0xE281, 0xE380])
     starts[wide[doubtful]] = False
+    starts[1:] |= symbols[data[1:]] & _LETTER[data[:-1]]
     starts[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(starts)
 
@@ -50,6 +54,9 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Symbols within a special token's string don't end a piece, so that the string stays whole.
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.symbols = np.array([0x20 < c < 127 and not chr(c).isalnum() and chr(c) not in special for c in range(256)])
         self._forget()
 
     def _forget(self) -> None:
@@ -68,7 +75,7 @@ class PieceEncoder:
     def pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start of each piece in the column's bytes, its number among those known, first piece of each text)."""
         data, offsets = text_bytes(column)
-        starts = piece_starts(data, offsets)
+        starts = piece_starts(data, offsets, self.symbols)
         bounds = np.append(starts, len(data))
         found = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
         coded = found.dictionary_encode()
