@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nordscreen.llm.hidden_markov import score_texts
 from nordscreen.llm.mixing import mix_sources
+from nordscreen.llm.pivots import vector_groups
 from nordscreen.llm.quality import document_statistics, fit_discriminant, score_documents
 from nordscreen.llm.simhash import simhash_groups
 from nordscreen.llm.storage import stored
@@ -80,3 +81,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """log10 probability of every document, learned from six sevenths of them."""
     return score_texts(read_table(spark, sf_dir, "documents"), remainder("doc_id", 7) == 2)
+
+
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and components of all vectors at cosine 0.95 or more."""
+    return vector_groups(read_table(spark, sf_dir, "embeddings"))
