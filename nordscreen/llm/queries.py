@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nordscreen.llm.hidden_markov import score_texts
 from nordscreen.llm.mixing import mix_sources
+from nordscreen.llm.passages import passage_groups
 from nordscreen.llm.pivots import vector_groups
 from nordscreen.llm.quality import document_statistics, fit_discriminant, score_documents
 from nordscreen.llm.simhash import simhash_groups
@@ -86,3 +87,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and components of all vectors at cosine 0.95 or more."""
     return vector_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def repeated_passage_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share passages of 50 words or more, small changes included."""
+    return passage_groups(read_table(spark, sf_dir, "documents"))
