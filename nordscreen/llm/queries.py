@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nordscreen.llm.hidden_markov import score_texts
 from nordscreen.llm.mixing import mix_sources
 from nordscreen.llm.passages import passage_groups
+from nordscreen.llm.personal_data import find_personal_data
 from nordscreen.llm.pivots import vector_groups
 from nordscreen.llm.quality import document_statistics, fit_discriminant, score_documents
 from nordscreen.llm.simhash import simhash_groups
@@ -92,3 +93,9 @@ def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passage_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share passages of 50 words or more, small changes included."""
     return passage_groups(read_table(spark, sf_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card numbers and phone numbers."""
+    found = find_personal_data(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("pattern_spans", 256).alias("base_sha256"), "spans")
