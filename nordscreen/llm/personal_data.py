@@ -120,7 +120,7 @@ def labelled_windows(n: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def trained_tagger(n_windows: int = 16_000) -> Tagger:
+def trained_tagger(n_windows: int = 24_000) -> Tagger:
     """The tagger, trained once per process; the same windows always give the same one."""
     tagger = Tagger(1 + len(KINDS))
     tagger.fit(*labelled_windows(n_windows))
