@@ -25,6 +25,8 @@ from nordscreen.llm.words import text_slices
 
 BLOCK = 128
 FITTING = 0.9
+#: Documents that a task decodes at a time.
+READ_ROWS = 500
 PARTS = ["least", "widths", "block_starts", "packed", "exception_counts", "exception_places", "exception_bits"]
 
 
@@ -149,9 +151,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     counts the ids of all documents before this one.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, READ_ROWS) for b in batches for at in range(0, b.num_rows, READ_ROWS)):
             ids, starts = unpack_ids(batch)
             raw = memoryview(ids.astype("<u4")).cast("B")
             sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]

@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from nordscreen.llm.words import text_bytes
 
-#: Pieces a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Pieces a worker remembers for good: those it met first. Later ones are forgotten after the batch that holds them.
+REMEMBERED = 400_000
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _LETTER = np.array([c < 128 and chr(c).isalpha() for c in range(256)])
@@ -57,13 +57,18 @@ class PieceEncoder:
         # Symbols within a special token's string don't end a piece, so that the string stays whole.
         special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.symbols = np.array([0x20 < c < 127 and not chr(c).isalnum() and chr(c) not in special for c in range(256)])
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.latest: list[bytes] = []
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _forget_latest(self) -> None:
+        for piece in self.latest:
+            del self.known[piece]
+        self.ends = self.ends[:len(self.known) + 1]
+        self.ids = self.ids[:self.ends[-1]]
+        self.latest = []
+
     def _learn(self, pieces: list[bytes]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -81,10 +86,10 @@ class PieceEncoder:
         coded = found.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
-            self._forget()
-        missing = [p for p in distinct if p not in self.known]
-        if missing:
-            self._learn(missing)
+            self._forget_latest()
+        self.latest = [p for p in distinct if p not in self.known]
+        if self.latest:
+            self._learn(self.latest)
         numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         return starts, numbers[coded.indices.to_numpy()] if len(starts) else numbers, np.searchsorted(starts, offsets)
 
