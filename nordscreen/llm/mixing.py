@@ -84,6 +84,6 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs``, each repeated as often as the mix takes it. ``key`` must be unique."""
-    taken = mix_sources(docs, key, **options).filter("copies > 0").select(F.col(key).alias("_key"), "copies")
+    taken = mix_sources(docs, key, **options).filter("copies > 0").select(F.col(key).alias("_key"), F.col("copies").alias("_copies"))
     return (docs.join(taken, F.col(key) == F.col("_key"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
