@@ -20,8 +20,8 @@ def fundamentals_id(source: Column, fields: Column) -> Column:
     """Fundamentals id of a listing row: 'XOSL:<symbol>' for Oslo sources, else
     the fourth field (the ISIN). ``fields`` is 0-based positional."""
     return F.when(_is_oslo(source),
-                  F.replace(fields.getItem(1), F.lit("OSE: "), F.lit("XOSL:"))
-                  ).otherwise(fields.getItem(3))
+                  F.replace(F.get(fields, F.lit(1)), F.lit("OSE: "), F.lit("XOSL:"))
+                  ).otherwise(F.get(fields, F.lit(3)))
 
 
 def quote_symbol(source: Column, fields: Column) -> Column:
@@ -31,8 +31,8 @@ def quote_symbol(source: Column, fields: Column) -> Column:
     Otherwise by currency (SEK '.ST', EUR '.HE', DKK '.CO', NOK '.OL' with every
     lower-case 'o' removed, anything else '.ST'); outside Oslo spaces become '-'.
     """
-    symbol = fields.getItem(1)
-    currency = fields.getItem(2)
+    symbol = F.get(fields, F.lit(1))
+    currency = F.get(fields, F.lit(2))
     oslo = F.concat(F.replace(symbol, F.lit("OSE: "), F.lit("")), F.lit(".OL"))
     by_currency = (
         F.when(currency == "SEK", F.concat(symbol, F.lit(CURRENCY_SUFFIX["SEK"])))

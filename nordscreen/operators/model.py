@@ -8,6 +8,9 @@ and a missing flag is added, so the model never sees an infinity.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -25,10 +28,12 @@ def _finite(c: str):
 
 def winner_examples(screen: DataFrame, combined: DataFrame) -> DataFrame:
     """Screen rows with non-null symbol paired with the next year's row of the
-    same (ticker, symbol, currency); label = that row's winner flag."""
+    same (ticker, symbol, currency), where a missing currency equals a missing one;
+    label = that row's winner flag."""
     keys = ["ticker", "year", "symbol", "currency"]
-    flags = combined.select(*keys, "winner_12m")
-    rows = screen.filter(F.col("symbol").isNotNull()).join(flags, keys)
+    flags = combined.select(*[F.col(k).alias(f"_{k}") for k in keys], "winner_12m")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    rows = screen.filter(F.col("symbol").isNotNull()).join(flags, same).drop(*[f"_{k}" for k in keys])
     w = Window.partitionBy(*SERIES_KEYS).orderBy("year")
     return (rows.withColumn("_next_year", F.lead("year").over(w))
             .withColumn("label", F.lead("winner_12m").over(w).cast("double"))

@@ -11,6 +11,8 @@ by broadcast is bounded by the parameters, not by the data.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,12 +26,13 @@ def resolved_prices(daily_prices: DataFrame) -> DataFrame:
     """One current row per (symbol, trade_date): the delivery with the greatest
     loaded_at, then the greatest batch_id, wins.
 
-    ``max`` of a struct compares field by field, so one aggregation (with a
-    map-side partial step) resolves repeats, late batches and re-deliveries.
+    Both make one number, so that a single hash aggregation (with a map-side
+    partial step) resolves repeats, late batches and re-deliveries.
     """
-    winner = F.max(F.struct("loaded_at", "batch_id", "adj_close", "close", "volume")).alias("w")
-    return (daily_prices.groupBy("symbol", "trade_date").agg(winner)
-            .select("symbol", "trade_date", "w.adj_close", "w.close", "w.volume", "w.batch_id"))
+    delivery = (F.unix_micros("loaded_at").cast("decimal(19,0)") * F.lit(str(10 ** 19)).cast("decimal(20,0)")
+                + F.col("batch_id").cast("decimal(19,0)"))
+    return (daily_prices.withColumn("_delivery", delivery).groupBy("symbol", "trade_date")
+            .agg(*[F.max_by(c, "_delivery").alias(c) for c in RESOLVED_COLUMNS[2:]]))
 
 
 def price_scan(daily_prices: DataFrame, symbols: DataFrame, params: ScreenParams = ScreenParams(),
@@ -50,12 +53,11 @@ def price_scan(daily_prices: DataFrame, symbols: DataFrame, params: ScreenParams
 
 def year_end_filter(df: DataFrame, params: ScreenParams) -> DataFrame:
     """Rows dated 25-31 December of the screen years."""
-    # Literal bounds first so the scan can skip row groups; then the exact days.
-    df = df.filter((F.col("trade_date") >= F.lit(_dt.date(params.first_year, 12, params.window_first_day)))
-                   & (F.col("trade_date") <= F.lit(_dt.date(params.last_year, 12, params.window_last_day))))
-    return df.filter((F.month("trade_date") == 12)
-                     & (F.dayofmonth("trade_date") >= params.window_first_day)
-                     & (F.dayofmonth("trade_date") <= params.window_last_day))
+    # One range of literal dates per year, so that the scan reads only row groups that hold such days.
+    weeks = [F.col("trade_date").between(F.lit(_dt.date(year, 12, params.window_first_day)),
+                                         F.lit(_dt.date(year, 12, params.window_last_day)))
+             for year in range(params.first_year, params.last_year + 1)]
+    return df.filter(reduce(or_, weeks))
 
 
 def year_end_window(daily_prices: DataFrame, symbols: DataFrame,

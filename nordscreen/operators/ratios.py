@@ -138,7 +138,7 @@ class RatioParse:
         """(doc, reason, currency) of every document; null reason when usable."""
         rows = self._annotated()
         metric = F.col("kept") & ~F.col("is_header")
-        bad = F.exists(F.slice("cells", 2, 1 << 20),
+        bad = F.exists(F.slice("cells", F.lit(2), F.greatest(F.size("cells"), F.lit(1))),
                        lambda c: (_clean_value(c) != "") & ~is_decimal_text(_clean_value(c)))
         first_kf = (metric & (F.col("section") == KEY_FINANCIALS)
                     & (F.col("row_no") - F.col("has_header").cast("int") == 0))

@@ -61,13 +61,29 @@ class Node:
             stack.extend(reversed(node.elements()))
 
 
+# Open elements that a start tag ends within the same table.
+_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"), "tbody": ("thead", "tbody", "tr", "td", "th")}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {}, None)
         self.cur = self.root
 
+    def _close_omitted(self, tag):
+        """End the cell or row that a new one ends, where the page leaves out its end tag."""
+        ended = _ENDS.get(tag, ())
+        node, last = self.cur, None
+        while node is not None and node.tag != "table":
+            if node.tag in ended:
+                last = node
+            node = node.parent
+        if last is not None:
+            self.cur = last.parent
+
     def handle_starttag(self, tag, attrs):
+        self._close_omitted(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in _VOID:

@@ -55,12 +55,15 @@ class BucketedTable:
 
     A recomputed bucket may have no rows left; it still gets one placeholder
     row (``_present`` false) so that its new version exists and hides the old
-    rows. Readers see only present rows of each bucket's newest version.
+    rows. A version counts once its marker is written, which happens after all
+    its rows: a write that stopped part-way is never read. Readers see only
+    present rows of each bucket's newest finished version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.finished = f"{self.path}-finished"
 
     def replace_touched(self, result: DataFrame, touched: DataFrame, epoch_id: int) -> None:
         """New version of the ``touched`` buckets (a ``_bucket`` column) holding ``result``."""
@@ -69,15 +72,18 @@ class BucketedTable:
         rows = (result.withColumn(PRESENT, F.lit(True)).unionByName(holders, allowMissingColumns=True)
                 .withColumn(VERSION, F.lit(version)))
         rows.write.mode("append").partitionBy(BUCKET, VERSION).parquet(self.path)
+        marker = self.spark.range(1).select(F.lit(version).alias(VERSION))
+        marker.write.mode("append").parquet(self.finished)
 
     def read(self, schema=None) -> DataFrame | None:
-        if not any(n.startswith(f"{BUCKET}=") for n in list_children(self.spark, self.path)):
+        if not any(n.startswith("part-") for n in list_children(self.spark, self.finished)):
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(_extended(schema, (PRESENT, "boolean"), (BUCKET, "integer"),
                                              (VERSION, "string")))
-        df = reader.parquet(self.path)
+        finished = self.spark.read.schema(f"{VERSION} string").parquet(self.finished)
+        df = reader.parquet(self.path).join(finished, VERSION, "left_semi")
         # One row per bucket: bounded by the bucket count, so it is broadcast.
         newest = df.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
         return (df.join(F.broadcast(newest), [BUCKET, VERSION]).filter(F.col(PRESENT))
