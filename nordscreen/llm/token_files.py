@@ -131,7 +131,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(definition)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             ids, starts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, starts[1:], end_id).astype(np.uint32)
             starts = starts + np.arange(len(starts))

@@ -70,7 +70,8 @@ class PieceEncoder:
         self.latest = []
 
     def _learn(self, pieces: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
+        encoded = [e.ids for at in range(0, len(pieces), 10_000) for e in self.tokenizer.encode_batch_fast(
+            [p.decode() for p in pieces[at:at + 10_000]], add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         new = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
