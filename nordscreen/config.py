@@ -65,12 +65,13 @@ RATIO_INPUTS = [
 ]
 
 # Screen inputs taken from the annual statements: (statement, title compared
-# without spaces and case, column). basic_shares is the second 'Basic' line of
-# the income statement and is handled on its own.
+# without spaces and case, column). 'Basic_nos' is the income statement's second
+# 'Basic' line, which counts shares.
 STATEMENT_INPUTS = [
     ("is", "revenue", "revenue"),
     ("is", "operatingexpenses", "operating_expenses"),
     ("is", "ebitda", "ebitda"),
+    ("is", "Basic_nos", "basic_shares"),
     ("bs", "cashandcashequivalents", "cash"),
     ("bs", "assets", "assets"),
 ]
@@ -81,7 +82,22 @@ STATEMENT_PANEL_ORDER = ["bs", "cf", "is"]
 STATEMENT_TABLES = {"is": "income_statement", "bs": "balance_sheet", "cf": "cash_flow"}
 
 RATIO_COLUMNS = [c for _, _, c in RATIO_INPUTS]
-STATEMENT_COLUMNS = ["revenue", "operating_expenses", "ebitda", "basic_shares", "cash", "assets"]
+STATEMENT_COLUMNS = [c for _, _, c in STATEMENT_INPUTS]
+
+
+def bind_inputs(changes: dict[str, tuple[str, str]] | None = None):
+    """(ratio inputs, statement inputs) of the screen, each (source, label, column).
+
+    ``changes`` binds columns to other labels than the default ones. A source is
+    a section of the key-ratio export or one of the statements 'is', 'bs', 'cf'.
+    """
+    bound = {column: (source, label) for source, label, column in RATIO_INPUTS + STATEMENT_INPUTS}
+    sources = {section for _, _, section in RATIO_LAYOUT if section} | set(STATEMENTS)
+    for column, (source, _) in (changes or {}).items():
+        if column not in bound or source not in sources:
+            raise ValueError(f"no screen input '{column}' or no source '{source}'")
+    rows = [(source, label, column) for column, (source, label) in (bound | (changes or {})).items()]
+    return [r for r in rows if r[0] not in STATEMENTS], [r for r in rows if r[0] in STATEMENTS]
 
 
 @dataclass(frozen=True)

@@ -83,3 +83,25 @@ def duplicate_series(wide_panel: DataFrame, names: DataFrame) -> DataFrame:
     return (ordered.withColumn("first_column", F.first("column_name").over(w))
             .filter(F.col("column_name") != F.col("first_column"))
             .select("ticker", "column_name", "first_column"))
+
+
+def without_duplicate_columns(wide_panel: DataFrame, names: DataFrame) -> DataFrame:
+    """The wide ratio panel without the columns that :func:`ratio_duplicate_columns` finds.
+
+    The list of dropped names is one value, as long as the exports have different labels.
+    """
+    dropped = ratio_duplicate_columns(wide_panel, names).agg(F.collect_set("column_name"))
+    return _without_names(wide_panel.withColumn("_dropped", dropped.scalar()), wide_panel.columns)
+
+
+def without_duplicate_series(wide_panel: DataFrame, names: DataFrame) -> DataFrame:
+    """The wide statement panel without the names that :func:`duplicate_series` finds for each company."""
+    dropped = duplicate_series(wide_panel, names).groupBy("ticker").agg(F.collect_set("column_name").alias("_dropped"))
+    return _without_names(wide_panel.join(dropped, "ticker", "left"), wide_panel.columns)
+
+
+def _without_names(panel: DataFrame, columns: list[str]) -> DataFrame:
+    dropped = F.coalesce("_dropped", F.array().cast("array<string>"))
+    return (panel.withColumn("_dropped", dropped)
+            .withColumn("values", F.map_filter("values", lambda name, _: ~F.array_contains("_dropped", name)))
+            .select(*columns))

@@ -20,6 +20,7 @@ from nordscreen.functions import (
     mil_currency,
     panel_year,
 )
+from nordscreen.operators.dedup import without_duplicate_columns
 from nordscreen.session import shared_dir
 from nordscreen.sources.ratio_exports import export_lines, latest_exports, section_blocks, section_split
 
@@ -193,28 +194,28 @@ FACT_COLUMNS = ["ticker", "section", "metric", "metric_no", "period_no", "period
                 "period_end", "year", "value", "currency"]
 
 
-def ratio_panel(facts: DataFrame, year_basis: str = "start") -> DataFrame:
-    """One row per ticker and Key Financials period with the thirteen ratio inputs.
+def ratio_panel(facts: DataFrame, year_basis: str = "start", inputs=RATIO_INPUTS) -> DataFrame:
+    """One row per ticker and Key Financials period with the ratio inputs.
 
     Each input is the first fact (by metric_no) of its section whose normalised
     label matches. One aggregation keyed by (ticker, period_no).
     """
     norm = label_normalize(F.col("metric"))
     wanted = F.lit(False)
-    for section, label, _ in RATIO_INPUTS:
-        wanted = wanted | ((F.col("section") == section) & (norm == label))
+    for section, label, _ in inputs:
+        wanted = wanted | ((F.col("section") == section) & (norm == label_normalize(F.lit(label))))
     picked = facts.filter((F.col("section") == KEY_FINANCIALS) | wanted).withColumn("norm", norm)
     aggs = [F.max(F.col("section") == KEY_FINANCIALS).alias("_kf"),
             F.first(F.when(F.col("section") == KEY_FINANCIALS, F.col("period_end")), ignorenulls=True).alias("period_end"),
             F.first(F.when(F.col("section") == KEY_FINANCIALS, F.col("period_label")), ignorenulls=True).alias("period_label"),
             F.first(F.when(F.col("section") == KEY_FINANCIALS, F.col("period_no")), ignorenulls=True).alias("_pn")]
-    for section, label, name in RATIO_INPUTS:
-        hit = (F.col("section") == section) & (F.col("norm") == label)
+    for section, label, name in inputs:
+        hit = (F.col("section") == section) & (F.col("norm") == label_normalize(F.lit(label)))
         aggs.append(F.min_by(F.col("value"), F.when(hit, F.col("metric_no"))).alias(name))
     out = (picked.groupBy("ticker", "period_no").agg(*aggs).filter("_kf")
            .withColumn("year", panel_year(F.col("period_end"), year_basis)))
     return out.select("ticker", F.col("year").cast("int"), "period_end", "period_label",
-                      *[F.col(n).cast("double") for _, _, n in RATIO_INPUTS])
+                      *[F.col(n).cast("double") for _, _, n in inputs])
 
 
 def wide_names(facts_pos: DataFrame) -> DataFrame:
@@ -232,18 +233,21 @@ def wide_names(facts_pos: DataFrame) -> DataFrame:
         F.when(n == 1, F.col("norm")).otherwise(F.concat_ws("#", "norm", "section", n.cast("string"))))
 
 
-def ratio_wide_panel(facts_pos: DataFrame) -> DataFrame:
+def ratio_wide_panel(facts_pos: DataFrame, drop_duplicates: bool = False) -> DataFrame:
     """One row per ticker and Key Financials period; ``values`` maps column
-    names to values (nulls kept)."""
-    named = facts_pos.join(wide_names(facts_pos).select("ticker", "block_no", "metric_no", "column_name"),
+    names to values (nulls kept). ``drop_duplicates`` leaves out columns that
+    repeat a later one over the whole table."""
+    names = wide_names(facts_pos)
+    named = facts_pos.join(names.select("ticker", "block_no", "metric_no", "column_name"),
                            ["ticker", "block_no", "metric_no"])
     kf = (facts_pos.filter(F.col("section") == KEY_FINANCIALS)
           .select("ticker", "period_no", "year", "period_end", "period_label").distinct())
     vals = (named.groupBy("ticker", "period_no")
             .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("values")))
-    return (kf.join(vals, ["ticker", "period_no"], "left")
-            .select("ticker", "year", "period_end", "period_label",
-                    F.coalesce("values", F.create_map().cast("map<string,double>")).alias("values")))
+    panel = (kf.join(vals, ["ticker", "period_no"], "left")
+             .select("ticker", "year", "period_end", "period_label",
+                     F.coalesce("values", F.create_map().cast("map<string,double>")).alias("values")))
+    return without_duplicate_columns(panel, names) if drop_duplicates else panel
 
 
 def metric_label_catalog(facts: DataFrame) -> DataFrame:

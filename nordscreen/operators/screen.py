@@ -27,15 +27,15 @@ def combined_panel(ratio_panel: DataFrame, price_panel: DataFrame, statement_pan
     gives one row. Numbers missing after the joins become 0; symbol and
     currency stay null.
     """
+    numeric = RATIO_COLUMNS + STATEMENT_COLUMNS + ["eoy_price"]
     prices = price_panel.select("ticker", "year", "symbol", "eoy_price", "winner_12m")
-    stmts = statement_panel.select("ticker", "year", *STATEMENT_COLUMNS)
+    stmts = statement_panel.select("ticker", "year", *[c for c in numeric if c in statement_panel.columns])
     currencies = (statement_panel.filter(F.col("currency").isNotNull())
                   .select("ticker", "currency").distinct())
-    joined = (ratio_panel.select("ticker", "year", *RATIO_COLUMNS)
+    joined = (ratio_panel.select("ticker", "year", *[c for c in numeric if c in ratio_panel.columns])
               .join(prices, ["ticker", "year"], "left")
               .join(stmts, ["ticker", "year"], "left")
               .join(currencies, "ticker", "left"))
-    numeric = RATIO_COLUMNS + STATEMENT_COLUMNS + ["eoy_price"]
     return joined.select(
         *PANEL_KEYS,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],

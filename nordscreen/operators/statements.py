@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nordscreen.config import STATEMENT_INPUTS, STATEMENT_PANEL_ORDER, STATEMENTS
 from nordscreen.functions import fiscal_period_end, panel_year
+from nordscreen.operators.dedup import without_duplicate_series
 from nordscreen.session import shared_dir
 from nordscreen.sources import html_extract
 from nordscreen.sources.tables import latest_fetch
@@ -117,38 +118,37 @@ def share_label_split(line_items: DataFrame) -> DataFrame:
         split.alias("moved"))
 
 
-def statement_panel(parse: StatementParse, year_basis: str = "start") -> DataFrame:
-    """One row per accepted ticker and balance-sheet period with the six
-    statement inputs and the reporting currency.
+def statement_panel(parse: StatementParse, year_basis: str = "start", inputs=STATEMENT_INPUTS) -> DataFrame:
+    """One row per accepted ticker and balance-sheet period with the statement
+    inputs and the reporting currency.
 
     Titles compare without spaces and case; a repeated title takes the lowest
-    line_no; basic_shares is the second income-statement line titled 'Basic'.
+    line_no; 'Basic_nos' is the second income-statement line titled 'Basic'.
+    Inputs are picked inside each statement's own row, so only one value per
+    input and period leaves it, and every later step is keyed by ticker.
     """
-    lines = parse.accepted_lines()
-    vals = parse.accepted_values()
-    key = F.lower(F.replace(F.col("title"), F.lit(" "), F.lit("")))
-    basic_rank = F.row_number().over(Window.partitionBy("ticker", "statement", "title").orderBy("line_no"))
-    tagged = lines.withColumn("key", key).withColumn("basic_rank", basic_rank)
-    cond = None
-    for stmt, title, name in STATEMENT_INPUTS:
-        c = F.when((F.col("statement") == stmt) & (F.col("key") == title), F.lit(name))
-        cond = c if cond is None else cond.when((F.col("statement") == stmt) & (F.col("key") == title), F.lit(name))
-    cond = cond.when((F.col("statement") == "is") & (F.col("title") == "Basic") & (F.col("basic_rank") == 2),
-                     F.lit("basic_shares"))
-    picks = (tagged.withColumn("input", cond).filter(F.col("input").isNotNull())
-             .select("ticker", "statement", "line_no", "input"))
-    picked_vals = vals.join(picks, ["ticker", "statement", "line_no"])
-    bs_periods = (vals.filter(F.col("statement") == "bs")
-                  .select("ticker", "period_end").filter(F.col("period_end").isNotNull()).distinct())
-    names = [n for _, _, n in STATEMENT_INPUTS] + ["basic_shares"]
-    wide = (picked_vals.groupBy("ticker", "period_end")
-            .agg(*[F.min_by(F.col("value"), F.when(F.col("input") == n, F.col("line_no"))).alias(n)
-                   for n in names]))
-    units = parse.units().select("ticker", "currency")
-    return (bs_periods.join(wide, ["ticker", "period_end"], "left").join(units, "ticker", "left")
+    def picked(statement, title):
+        wanted = title.replace(" ", "").lower()
+        if (statement, wanted) == ("is", "basic_nos"):
+            line = F.get(F.filter("lines", lambda x: x["title"] == "Basic"), 1)
+        else:
+            line = F.get(F.filter("lines", lambda x: F.lower(F.replace(x["title"], F.lit(" "), F.lit(""))) == wanted), 0)
+        return F.when(F.col("statement") == statement, line["values"])
+
+    names = [name for _, _, name in inputs]
+    company = Window.partitionBy("ticker")
+    rows = (parse.good().filter(F.col("statement").isin(*STATEMENTS))
+            .select("ticker", "statement", "periods", "currency", *[picked(s, t).alias(n) for s, t, n in inputs])
+            .withColumns({"statements": F.count("*").over(company),
+                          "currency": F.max(F.when(F.col("statement") == "cf", F.col("currency"))).over(company)})
+            .filter(F.col("statements") == len(STATEMENTS))
+            .select("*", F.posexplode("periods").alias("period_no", "period_label")))
+    return (rows.groupBy("ticker", fiscal_period_end(F.get("periods", 0), F.col("period_no")).alias("period_end"))
+            .agg(F.max(F.col("statement") == "bs").alias("in_balance_sheet"), F.max("currency").alias("currency"),
+                 *[F.max(F.get(n, F.col("period_no"))).alias(n) for n in names])
+            .filter(F.col("in_balance_sheet") & F.col("period_end").isNotNull())
             .select("ticker", panel_year(F.col("period_end"), year_basis).cast("int").alias("year"),
-                    "period_end", "currency", "revenue", "operating_expenses", "ebitda", "basic_shares",
-                    "cash", "assets"))
+                    "period_end", "currency", *names))
 
 
 def statement_item_paths(parse: "StatementParse") -> DataFrame:
@@ -180,12 +180,15 @@ def statement_item_paths(parse: "StatementParse") -> DataFrame:
                     F.col("z.paths.depth").cast("int").alias("depth"), F.col("z.paths.path").alias("path")))
 
 
-def statement_wide_panel(parse: StatementParse, year_basis: str = "start") -> tuple[DataFrame, DataFrame]:
+def statement_wide_panel(parse: StatementParse, year_basis: str = "start",
+                         drop_duplicates: bool = False) -> tuple[DataFrame, DataFrame]:
     """One row per accepted ticker and balance-sheet period; ``values`` maps each
     line's name (title without spaces, Basic/Diluted renamed) to its value.
 
     Returns (panel, names) where names lists (ticker, column_name, order) in
     the order the panel lays them out (bs, cf, is; renamed lines last in is).
+    ``drop_duplicates`` leaves out a company's names whose whole series repeats
+    an earlier one.
     """
     lines = parse.accepted_lines()
     renamed = share_label_split(lines).select("ticker", "line_no", "new_title", "moved")
@@ -211,4 +214,4 @@ def statement_wide_panel(parse: StatementParse, year_basis: str = "start") -> tu
                      "period_end", "currency",
                      F.coalesce("values", F.create_map().cast("map<string,double>")).alias("values")))
     names = named.select("ticker", "column_name", "stmt_order", "moved", "line_no")
-    return panel, names
+    return (without_duplicate_series(panel, names) if drop_duplicates else panel), names

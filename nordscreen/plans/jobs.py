@@ -15,7 +15,12 @@ from nordscreen.operators import screen as S
 from nordscreen.operators import universe as U
 from nordscreen.operators import ratios as R
 from nordscreen.operators import statements as ST
+from nordscreen.operators.factors import price_factors as yearly_factors
+from nordscreen.operators.labelled import labelled_metrics
+from nordscreen.operators.labelled import source_labelled_panel as attach_metrics
+from nordscreen.operators.store import VersionedTable
 from nordscreen.plans.pipeline import Pipeline
+from nordscreen.session import run_dir
 from nordscreen.sources.tables import Landing
 
 
@@ -67,8 +72,9 @@ def symbol_to_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ prices
 
 def resolved_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per symbol and trading day across all deliveries."""
-    return P.resolved_prices(Landing(spark, tables_dir).daily_prices)
+    """One current row per symbol and trading day across all deliveries, stored and read back."""
+    table = VersionedTable(spark, run_dir(spark, "resolved-prices"), ["symbol", "trade_date"])
+    return table.write(P.resolved_prices(Landing(spark, tables_dir).daily_prices))
 
 
 def price_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,6 +108,13 @@ def price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pipe(spark, tables_dir).price_panel
 
 
+def price_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Momentum, volatility, beta, drawdown and traded value per listed symbol and year."""
+    pipe = _pipe(spark, tables_dir)
+    listed = pipe.landing.daily_prices.join(pipe.symbols, "symbol", "left_semi")
+    return yearly_factors(P.resolved_prices(listed), pipe.params)
+
+
 def price_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbol-days whose adjusted close changed between deliveries."""
     return P.price_restatements(Landing(spark, tables_dir).daily_prices)
@@ -171,8 +184,9 @@ def metric_label_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Companies whose latest export or statement set cannot be used, with the rule."""
-    return _pipe(spark, tables_dir).rejects
+    """Companies whose latest export or statement set cannot be used, with the rule, stored and read back."""
+    table = VersionedTable(spark, run_dir(spark, "ingest-rejects"), ["ticker", "stage"])
+    return table.write(_pipe(spark, tables_dir).rejects)
 
 
 # ------------------------------------------------------------------ statements
@@ -251,6 +265,29 @@ def screen_end_year_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pipe(spark, tables_dir, year_basis="end").screen
 
 
+#: Debt and current liabilities as the balance sheet's amounts; the key ratios give percentages.
+BALANCE_SHEET_AMOUNTS = {
+    "short_term_debt": ("bs", "Short-term debt"),
+    "long_term_debt": ("bs", "Long-term debt"),
+    "current_liabilities": ("bs", "Total current liabilities"),
+}
+
+
+def screen_input_mapping(spark: SparkSession, tables_dir: str,
+                         inputs: dict[str, tuple[str, str]] = BALANCE_SHEET_AMOUNTS) -> DataFrame:
+    """The screen with inputs taken from labels of the caller's choice, by default debt as amounts."""
+    return Pipeline(spark, tables_dir, inputs=inputs).screen
+
+
+def source_labelled_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every metric of the ratio, statement and price panels per company and year, named by source."""
+    pipe = _pipe(spark, tables_dir)
+    facts = pipe.ratios.facts_with_position()
+    ratios = labelled_metrics(R.ratio_wide_panel(facts), R.wide_names(facts), ["block_no", "metric_no"], "1")
+    statements = labelled_metrics(*ST.statement_wide_panel(pipe.statements), ["stmt_order", "line_no"], "2")
+    return attach_metrics(pipe.combined, ratios, statements, pipe.price_panel)
+
+
 def piotroski_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine signals, each shown separately, and their sum per company-year."""
     scored = S.piotroski_signals(_pipe(spark, tables_dir).combined)
@@ -308,6 +345,16 @@ def duplicate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find(panel, names)
 
 
+def duplicate_free_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide ratio and statement panels without duplicate columns and series."""
+    pipe = _pipe(spark, tables_dir)
+    ratios = R.ratio_wide_panel(pipe.ratios.facts_with_position(), drop_duplicates=True)
+    statements = ST.statement_wide_panel(pipe.statements, drop_duplicates=True)[0]
+    columns = ["source", "ticker", "year", "period_end", "currency", "values"]
+    return (ratios.withColumns({"source": F.lit("ratios"), "currency": F.lit(None).cast("string")}).select(*columns)
+            .unionByName(statements.withColumn("source", F.lit("statements")).select(*columns)))
+
+
 # ------------------------------------------------------------------ fetch history
 
 def ratio_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nordscreen.config import ScreenParams
+from nordscreen.config import ScreenParams, bind_inputs
 from nordscreen.operators import prices as P
 from nordscreen.operators import screen as S
 from nordscreen.operators import universe as U
@@ -25,10 +25,11 @@ class Pipeline:
     """Stages of one run over a directory of landing tables."""
 
     def __init__(self, spark: SparkSession, base_dir: str, params: ScreenParams = ScreenParams(),
-                 landing: Landing | None = None):
+                 landing: Landing | None = None, inputs: dict[str, tuple[str, str]] | None = None):
         self.spark = spark
         self.params = params
         self.landing = landing or Landing(spark, base_dir)
+        self.ratio_inputs, self.statement_inputs = bind_inputs(inputs)
 
     # ------------------------------------------------------------ universe
     @cached_property
@@ -79,11 +80,11 @@ class Pipeline:
 
     @cached_property
     def ratio_panel(self) -> DataFrame:
-        return ratio_panel(self.ratio_facts, self.params.year_basis)
+        return ratio_panel(self.ratio_facts, self.params.year_basis, self.ratio_inputs)
 
     @cached_property
     def statement_panel(self) -> DataFrame:
-        return statement_panel(self.statements, self.params.year_basis)
+        return statement_panel(self.statements, self.params.year_basis, self.statement_inputs)
 
     @cached_property
     def rejects(self) -> DataFrame:

@@ -26,8 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only where the session has neither, as in a local test session, is a fresh
-    local folder made and set as the checkpoint folder.
+    Only where a local session has neither is a fresh local folder made and set
+    as the checkpoint folder; a cluster's executors couldn't share it.
     """
     sc = spark.sparkContext
     conf = sc.getConf().get("spark.checkpoint.dir", None)
@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(os.path.join(local, "checkpoints"))
     return local
