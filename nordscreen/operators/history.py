@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nordscreen.operators.ratios import RatioParse
+from nordscreen.operators.store import VersionedTable
 
 FACT_KEY = ["ticker", "section", "metric_no", "period_no"]
 
 
-def ratio_fact_history(ratio_payloads: DataFrame) -> DataFrame:
+#: Earlier than any fetch: when the versions left open by a stored history count as seen.
+BEFORE_ALL = "0001-01-02 00:00:00"
+
+
+def ratio_fact_history(ratio_payloads: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
     """Every version of each key-ratio fact with the interval it was current.
 
     Accepted fetches of a ticker are taken in fetched_at order (rejected ones
@@ -19,17 +24,26 @@ def ratio_fact_history(ratio_payloads: DataFrame) -> DataFrame:
     while it has no open version; it ends at the next version's start or at
     the first later accepted fetch that lacks the fact. Only windows keyed by
     ticker or by fact are used; no fact is paired with every fetch.
+
+    ``open_versions`` are the current versions of a history of earlier fetches.
+    Those of the tickers with an accepted fetch come back too, closed where a
+    fetch supersedes them.
     """
     parse = RatioParse(ratio_payloads, by_fetch=True)
     facts = parse.facts_with_position()
     accepted = (parse.accepted().join(parse.exports.select("doc", "ticker", "fetched_at"), "doc")
                 .select("ticker", "fetched_at"))
+    seen = facts.select(*FACT_KEY, "fetched_at", "metric", "period_end", "value", F.col("fetched_at").alias("opened_at"))
+    if open_versions is not None:
+        before = F.lit(BEFORE_ALL).cast("timestamp").alias("fetched_at")
+        accepted = accepted.unionByName(accepted.select("ticker", before).distinct())
+        seen = seen.unionByName(open_versions.select(*FACT_KEY, before, "metric", "period_end", "value",
+                                                     F.col("valid_from").alias("opened_at")))
     per_ticker = Window.partitionBy("ticker").orderBy("fetched_at")
     fetches = (accepted.withColumn("prev_fetch", F.lag("fetched_at").over(per_ticker))
                .withColumn("next_fetch", F.lead("fetched_at").over(per_ticker)))
     per_fact = Window.partitionBy(*FACT_KEY).orderBy("fetched_at")
-    obs = (facts.select(*FACT_KEY, "fetched_at", "metric", "period_end", "value")
-           .join(fetches, ["ticker", "fetched_at"])
+    obs = (seen.join(fetches, ["ticker", "fetched_at"])
            .withColumn("prev_obs_at", F.lag("fetched_at").over(per_fact))
            .withColumn("prev_value", F.lag("value").over(per_fact))
            .withColumn("next_obs_at", F.lead("fetched_at").over(per_fact))
@@ -47,29 +61,53 @@ def ratio_fact_history(ratio_payloads: DataFrame) -> DataFrame:
     per_version = Window.partitionBy(*FACT_KEY, "version_no")
     return (runs.withColumn("valid_to", F.max("closes_at").over(per_version))
             .filter("starts")
-            .select(*FACT_KEY, "metric", "period_end", "value", F.col("fetched_at").alias("valid_from"),
+            .select(*FACT_KEY, "metric", "period_end", "value", F.col("opened_at").alias("valid_from"),
                     "valid_to"))
 
 
+def fact_history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored history under ``path``."""
+    return VersionedTable(spark, path, [*FACT_KEY, "valid_from"])
+
+
+def extend_fact_history(table: VersionedTable, ratio_payloads: DataFrame) -> DataFrame:
+    """Adds new fetches to a stored history: closes the versions that they
+    supersede, appends theirs, and returns the whole history read back.
+
+    A ticker's fetches up to its last stored change are repeats and are skipped;
+    later ones that were added before change nothing. So a run may be repeated.
+    Fetches must arrive in order: for one that comes late, rebuild the history
+    from all payloads.
+    """
+    stored = table.read()
+    if stored is None:
+        return table.write(ratio_fact_history(ratio_payloads))
+    changed = stored.groupBy("ticker").agg(F.max(F.greatest("valid_from", "valid_to")).alias("_changed_at"))
+    new = (ratio_payloads.join(changed, "ticker", "left")
+           .filter(F.col("_changed_at").isNull() | (F.col("fetched_at") > F.col("_changed_at"))).drop("_changed_at"))
+    return table.upsert(ratio_fact_history(new, stored.filter("valid_to IS NULL")).checkpoint())
+
+
 def payload_revisions(ratio_payloads: DataFrame) -> DataFrame:
     """Fetch and version counts per re-fetched ticker, and how many facts differ
-    between its last two versions."""
-    rows = ratio_payloads.select("ticker", "fetched_at", "payload").dropDuplicates()
+    between its last two versions. Payloads are compared by their SHA-256; only
+    the two versions that are parsed are read as text."""
+    rows = ratio_payloads.select("ticker", "fetched_at", F.sha2("payload", 256).alias("digest")).dropDuplicates()
     per_ticker = (rows.groupBy("ticker")
                   .agg(F.countDistinct("fetched_at").cast("int").alias("fetches"),
-                       (F.countDistinct("payload") + F.max(F.col("payload").isNull().cast("int")))
+                       (F.countDistinct("digest") + F.max(F.col("digest").isNull().cast("int")))
                        .cast("int").alias("versions"),
                        F.min("fetched_at").alias("first_fetched_at"),
                        F.max("fetched_at").alias("last_fetched_at"),
-                       F.max_by("payload", "fetched_at").alias("last_payload"))
+                       F.max_by("digest", "fetched_at").alias("last_digest"))
                   .filter(F.col("fetches") >= 2))
-    prev = (rows.join(per_ticker.select("ticker", "last_fetched_at", "last_payload"), "ticker")
-            .filter(~F.col("payload").eqNullSafe(F.col("last_payload")))
+    prev = (rows.join(per_ticker.select("ticker", "last_fetched_at", "last_digest"), "ticker")
+            .filter(~F.col("digest").eqNullSafe(F.col("last_digest")))
             .groupBy("ticker").agg(F.max("fetched_at").alias("prev_fetched_at")))
     pair = per_ticker.join(prev, "ticker", "left")
     wanted = (pair.filter(F.col("prev_fetched_at").isNotNull())
               .select("ticker", F.explode(F.array("last_fetched_at", "prev_fetched_at")).alias("fetched_at")))
-    docs = rows.join(wanted, ["ticker", "fetched_at"], "left_semi")
+    docs = ratio_payloads.join(wanted, ["ticker", "fetched_at"], "left_semi")
     parse = RatioParse(docs, by_fetch=True)
     ok = (parse.accepted().join(parse.exports.select("doc", "ticker", "fetched_at"), "doc")
           .groupBy("ticker").agg(F.count("*").alias("n_ok")))

@@ -14,14 +14,21 @@ import datetime as _dt
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordscreen.config import ScreenParams
+from nordscreen.functions import utc_date
 
 RESOLVED_COLUMNS = ["symbol", "trade_date", "adj_close", "close", "volume", "batch_id"]
 
 
+def _delivery() -> Column:
+    """loaded_at and batch_id as one number that orders deliveries."""
+    return (F.unix_micros("loaded_at").cast("decimal(19,0)") * F.lit(str(10 ** 19)).cast("decimal(20,0)")
+            + F.col("batch_id").cast("decimal(19,0)"))
+
+
 def resolved_prices(daily_prices: DataFrame) -> DataFrame:
     """One current row per (symbol, trade_date): the delivery with the greatest
     loaded_at, then the greatest batch_id, wins.
@@ -29,9 +36,7 @@ def resolved_prices(daily_prices: DataFrame) -> DataFrame:
     Both make one number, so that a single hash aggregation (with a map-side
     partial step) resolves repeats, late batches and re-deliveries.
     """
-    delivery = (F.unix_micros("loaded_at").cast("decimal(19,0)") * F.lit(str(10 ** 19)).cast("decimal(20,0)")
-                + F.col("batch_id").cast("decimal(19,0)"))
-    return (daily_prices.withColumn("_delivery", delivery).groupBy("symbol", "trade_date")
+    return (daily_prices.withColumn("_delivery", _delivery()).groupBy("symbol", "trade_date")
             .agg(*[F.max_by(c, "_delivery").alias(c) for c in RESOLVED_COLUMNS[2:]]))
 
 
@@ -133,39 +138,43 @@ def price_unpivot(wide: DataFrame, symbols: list[str]) -> DataFrame:
 
 def price_restatements(daily_prices: DataFrame) -> DataFrame:
     """Symbol-days whose adjusted close differs between deliveries, with the
-    first delivered and the current value."""
-    rows = daily_prices.select("symbol", "trade_date", "batch_id", "loaded_at", "adj_close").dropDuplicates()
-    return (rows.groupBy("symbol", "trade_date")
-            .agg(F.min(F.struct("loaded_at", "batch_id", "adj_close")).alias("first"),
-                 F.max(F.struct("loaded_at", "batch_id", "adj_close")).alias("cur"),
-                 F.countDistinct("batch_id").cast("int").alias("batches"),
-                 (F.countDistinct("adj_close") + F.max(F.col("adj_close").isNull().cast("int"))).cast("int")
-                 .alias("values"))
-            .filter(F.col("values") > 1)
-            .select("symbol", "trade_date", F.col("first.adj_close").alias("first_adj_close"),
-                    F.col("cur.adj_close").alias("current_adj_close"), "batches", "values"))
+    first delivered and the current value.
+
+    One hash aggregation finds these days; only their deliveries are counted.
+    """
+    day = ["symbol", "trade_date"]
+    priced = F.count("adj_close")
+    days = (daily_prices.withColumn("_delivery", _delivery()).groupBy(*day)
+            .agg(F.min_by("adj_close", "_delivery").alias("first_adj_close"),
+                 F.max_by("adj_close", "_delivery").alias("current_adj_close"),
+                 ((F.min("adj_close") != F.max("adj_close")) | ((priced > 0) & (priced < F.count("*")))).alias("_restated"))
+            .filter("_restated"))
+    counts = (daily_prices.join(days.select(*day), day, "left_semi").groupBy(*day)
+              .agg(F.countDistinct("batch_id").cast("int").alias("batches"),
+                   (F.countDistinct("adj_close") + F.max(F.col("adj_close").isNull().cast("int"))).cast("int")
+                   .alias("values")))
+    return days.join(counts, day).select(*day, "first_adj_close", "current_adj_close", "batches", "values")
 
 
 def late_price_batches(daily_prices: DataFrame, days: int = 31) -> DataFrame:
     """Price deliveries that landed more than ``days`` days after the last trading
-    day they cover, flagged when they re-deliver days landed earlier."""
-    from nordscreen.functions import utc_date
+    day they cover, flagged when they re-deliver days landed earlier.
 
-    distinct = daily_prices.dropDuplicates()
-    batches = (distinct.groupBy("batch_id")
+    Late batches are found first; later steps read only their rows and days.
+    """
+    batches = (daily_prices.groupBy("batch_id")
                .agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
-                    F.countDistinct("symbol").cast("int").alias("symbols"),
-                    F.count("*").alias("row_count"), F.max("loaded_at").alias("loaded_at"))
+                    F.max("loaded_at").alias("loaded_at"))
                .withColumn("days_late", F.datediff(utc_date(F.col("loaded_at")), F.col("last_date")).cast("int"))
                .filter(F.col("days_late") > days))
-    first_seen = (daily_prices.groupBy("symbol", "trade_date")
+    late = daily_prices.join(batches.select("batch_id"), "batch_id", "left_semi").dropDuplicates()
+    day = ["symbol", "trade_date"]
+    first_seen = (daily_prices.join(late.select(*day).distinct(), day, "left_semi").groupBy(*day)
                   .agg(F.min("loaded_at").alias("first_loaded")))
-    redelivered = (daily_prices.join(batches.select("batch_id"), "batch_id", "left_semi")
-                   .select("batch_id", "symbol", "trade_date", "loaded_at").distinct()
-                   .join(first_seen, ["symbol", "trade_date"])
-                   .groupBy("batch_id")
-                   .agg(F.max(F.col("first_loaded") < F.col("loaded_at")).alias("redelivery")))
-    return (batches.join(redelivered, "batch_id", "left")
+    counts = (late.join(first_seen, day, "left").groupBy("batch_id")
+              .agg(F.countDistinct("symbol").cast("int").alias("symbols"), F.count("*").alias("row_count"),
+                   F.max(F.col("first_loaded") < F.col("loaded_at")).alias("redelivery")))
+    return (batches.join(counts, "batch_id")
             .select("batch_id", "first_date", "last_date", "symbols", "row_count", "loaded_at", "days_late",
                     F.coalesce("redelivery", F.lit(False)).alias("redelivery")))
 

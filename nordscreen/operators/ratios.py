@@ -58,7 +58,7 @@ class RatioParse:
         self.by_fetch = by_fetch
         if by_fetch:
             docs = (ratio_payloads.select("ticker", "fetched_at", "payload").dropDuplicates()
-                    .withColumn("doc", F.concat_ws("|", "ticker", F.col("fetched_at").cast("string"))))
+                    .withColumn("doc", F.concat_ws("|", "ticker", F.unix_micros("fetched_at").cast("string"))))
         else:
             docs = latest_exports(ratio_payloads).withColumn("doc", F.col("ticker"))
         self.exports = docs

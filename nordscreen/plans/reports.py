@@ -202,13 +202,16 @@ def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeated rows of each landing table.
 
     One chain of aggregations per table: copies per distinct row, then distinct
-    rows per first-column value, then the table totals.
+    rows per first-column value, then the table totals. Documents are compared
+    by their SHA-256, so their texts are not shuffled.
     """
     land = Landing(spark, tables_dir)
     parts = []
     for name in LANDING_TABLES:
         df = land.table(name)
         first = df.columns[0]
+        texts = [c for c, kind in df.dtypes[1:] if kind in ("string", "binary")]
+        df = df.withColumns({c: F.sha2(c, 256) for c in texts})
         copies = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
         per_key = copies.groupBy(first).agg(F.count("*").alias("n"), F.sum("copies").alias("rows"))
         parts.append(per_key.agg(F.sum("rows").alias("row_count"), F.sum("n").alias("distinct_rows"),
