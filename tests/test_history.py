@@ -1,7 +1,8 @@
-"""A stored fact history, extended fetch by fetch. Every export here is made up for the test."""
+"""Fact history, revisions and labels of successive exports. Every export here is made up for the test."""
 import datetime as dt
 
-from nordscreen.operators.history import extend_fact_history, fact_history_table, ratio_fact_history
+from nordscreen.operators.history import extend_fact_history, fact_history_table, payload_revisions, ratio_fact_history
+from nordscreen.operators.ratios import metric_label_catalog
 from tests.test_ratios import export
 
 START = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -22,3 +23,22 @@ def test_extending_equals_rebuilding(spark, scratch):
     assert sorted(map(repr, table.read().collect())) == whole
     # All fetches come again, as after a run that was repeated.
     assert sorted(map(repr, extend_fact_history(table, payloads).collect())) == whole
+
+
+def test_revisions_compare_the_last_two_versions(spark):
+    plain, changed = export(), export(values={"bvps": "6"})
+    fetched = {"CHANGED": [plain, plain, changed], "ONCE": [plain], "REJECTED": [plain, export(cell="12d")],
+               "EMPTY": [plain, None], "SAME": [plain, plain]}
+    rows = [(t, START + dt.timedelta(days=i), p) for t, payloads in fetched.items() for i, p in enumerate(payloads)]
+    got = payload_revisions(spark.createDataFrame(rows, "ticker string, fetched_at timestamp, payload string")).collect()
+    assert sorted((r.ticker, r.fetches, r.versions, r.changed_facts) for r in got) == [
+        ("CHANGED", 3, 2, 1), ("EMPTY", 2, 2, None), ("REJECTED", 2, 2, None), ("SAME", 2, 1, None)]
+
+
+def test_label_catalogue(spark):
+    labels = [("Revenue SEK Mil", "A"), ("Revenue SEK Mil", "B"), ("Gross Margin %", "A"), ("Debt/Equity & ISK", "A")]
+    facts = spark.createDataFrame([("Growth", *r) for r in labels], "section string, metric string, ticker string")
+    assert sorted(map(tuple, metric_label_catalog(facts).collect())) == [
+        ("Growth", "Debt/Equity & ISK", "debt_per_equity_and_isk", "DEBT/EQUITY&ISK", "ISK", 1),
+        ("Growth", "Gross Margin %", "gross_margin_percent", "GROSSMARGIN%", None, 1),
+        ("Growth", "Revenue SEK Mil", "revenue_sek_mil", "REVENUEMIL", "SEK", 2)]

@@ -1,6 +1,8 @@
 """Versioned tables and keyed upserts."""
 from nordscreen.operators import sinks
 from nordscreen.operators.store import VersionedTable
+from nordscreen.plans.pipeline import Pipeline
+from nordscreen.plans.storage_jobs import run_screen
 
 
 def test_unit_upsert_replaces_by_ticker(spark, scratch):
@@ -58,3 +60,8 @@ def test_publish_to_embedded_database(spark, scratch):
 def test_source_suffixed_names(spark):
     df = spark.createDataFrame([("A", 2020, 1.0, 0)], "ticker string, year int, roa double, winner_12m int")
     assert sinks.with_source_suffixed_names(df).columns == ["ticker", "year", "RETURNONASSETS%1", "12MWINNER3"]
+
+
+def test_storing_the_screen_twice_changes_nothing(spark, small_dir, scratch):
+    first, second = (sorted(map(repr, run_screen(Pipeline(spark, small_dir), scratch).collect())) for _ in range(2))
+    assert first and first == second

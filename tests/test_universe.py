@@ -4,7 +4,13 @@ The listing files here are made up for the test.
 """
 import datetime as dt
 
-from nordscreen.operators.universe import listing_tsv_scan, listing_universe_parts
+from nordscreen.operators.universe import (
+    listing_source_diff,
+    listing_tsv_scan,
+    listing_universe_parts,
+    symbol_to_ticker,
+    universe_sources_merged,
+)
 
 TS = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -36,3 +42,22 @@ def test_decode_shift_and_quarantine(spark):
         ("l/oslo_2.txt", 2, "^GDAXI"), ("l/stockholm_1.txt", 5, "^GDAXI")]
     quarantined = sorted((r.source, r.row_no) for r in rejects.collect())
     assert quarantined == [("l/oslo_2.txt", 1), ("l/stockholm_1.txt", 3)]
+
+
+def test_pages_and_files_side_by_side(spark):
+    schema = "row_no int, name string, ticker string, symbol string, currency string, is_benchmark boolean"
+    bench = (9, None, None, "^GDAXI", None, True)
+    page_rows = [("p", 0, "A", "T1", "S1", None, False), ("p", 1, "B", "T2", "S2", None, False),
+                 ("p", 2, "B", "T2", "S0", None, False), ("p", *bench)]
+    file_rows = [("f", 0, "A", "T1", "S1", None, False), ("f", 1, "B", "T2", "S2", None, False),
+                 ("f", 2, "B", "T2", "S2", None, False), ("f", 3, "C", "T3", "S3", None, False), ("f", *bench)]
+    pages = spark.createDataFrame(page_rows, "url string, " + schema)
+    listed = spark.createDataFrame(file_rows, "source string, " + schema)
+    assert sorted(map(tuple, listing_source_diff(pages, listed).collect())) == [
+        ("T2", True, True, ["S0", "S2"], ["S2"]), ("T3", False, True, [], ["S3"])]
+    assert sorted(map(tuple, symbol_to_ticker(listed).collect())) == [("S1", "T1"), ("S2", "T2"), ("S3", "T3")]
+    merged = universe_sources_merged(pages, listed).collect()
+    assert sorted(map(tuple, merged), key=repr) == sorted((("pages", *r) for r in page_rows), key=repr)
+    # Pages that name no company leave the choice to the files.
+    merged = universe_sources_merged(pages.filter("is_benchmark"), listed).collect()
+    assert sorted(map(tuple, merged), key=repr) == sorted((("files", *r) for r in file_rows), key=repr)
