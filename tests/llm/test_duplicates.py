@@ -99,3 +99,15 @@ def test_passages_survive_small_changes(spark, odd_docs, no_docs):
     groups = {r.doc_id: r.component_id for r in passage_groups(odd_docs).collect()}
     assert len({groups[i] for i in (16, 19, 22, 25)}) == 1 and len({groups[i] for i in (28, 31, 34)}) == 1
     assert groups[1] == 1 and groups[4] == 4 and passage_groups(no_docs).count() == 0
+
+
+def test_an_exact_passage_links_past_earlier_excerpts(spark):
+    rng = random.Random(7)
+    texts, linked = [], []
+    for size, excerpts in [(52, [(1, 50)]), (60, [(5, 54)]), (60, [(0, 49), (11, 60)]), (50, [(0, 49), (1, 50)])] * 5:
+        passage = invented_text(rng, size).split()
+        texts += [f"{invented_text(rng, 30)} {' '.join(passage[a:b][:49])} {invented_text(rng, 30)}" for a, b in excerpts]
+        linked.append((len(texts), len(texts) + 1))
+        texts += [f"{invented_text(rng, 40)} {' '.join(passage)} {invented_text(rng, 60)}" for _ in range(2)]
+    groups = {r.doc_id: r.component_id for r in passage_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(groups[a] == groups[b] for a, b in linked)
