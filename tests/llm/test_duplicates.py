@@ -111,3 +111,14 @@ def test_an_exact_passage_links_past_earlier_excerpts(spark):
         texts += [f"{invented_text(rng, 40)} {' '.join(passage)} {invented_text(rng, 60)}" for _ in range(2)]
     groups = {r.doc_id: r.component_id for r in passage_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert all(groups[a] == groups[b] for a, b in linked)
+
+
+def test_passages_with_evenly_spread_changes(spark):
+    rng = random.Random(8)
+    texts = []
+    for size, every in [(60, 20), (60, 12), (100, 10), (60, 7), (55, 5), (100, 5)] * 10:
+        passage = invented_text(rng, size).split()
+        changed = [f"new{i}" if i % every == every // 2 else word for i, word in enumerate(passage)]
+        texts += [f"{invented_text(rng, 40)} {' '.join(words)} {invented_text(rng, 60)}" for words in (passage, changed)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.other, r.doc_id) for r in found} == {(i, i + 1) for i in range(0, len(texts), 2)}
