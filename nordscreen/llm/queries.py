@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordscreen.llm.hidden_markov import score_texts
+from nordscreen.llm.merges import decode_ids, encode_texts
 from nordscreen.llm.mixing import mix_sources
 from nordscreen.llm.passages import passage_groups
+from nordscreen.llm.periods import periodic_runs
 from nordscreen.llm.personal_data import find_personal_data
+from nordscreen.llm.phrases import collocations, frequent_phrases
 from nordscreen.llm.pivots import vector_groups
 from nordscreen.llm.quality import document_statistics, fit_discriminant, score_documents
 from nordscreen.llm.simhash import simhash_groups
@@ -25,6 +28,8 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 TOKEN_LIMIT = 1024
 ACCEPTED_SCORE = 0.7
+PHRASE_OCCURRENCES = 100
+PHRASES_A_LANGUAGE = 2000
 
 
 def tokenizer_path() -> str:
@@ -99,3 +104,27 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every document holds e-mail addresses, IP addresses, card numbers and phone numbers."""
     found = find_personal_data(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("pattern_spans", 256).alias("base_sha256"), "spans")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of each language: phrases far more frequent than their parts suggest."""
+    phrases = frequent_phrases(read_table(spark, sf_dir, "documents"), PHRASE_OCCURRENCES)
+    return collocations(phrases, PHRASES_A_LANGUAGE).withColumnRenamed("grp", "lang")
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one with most periods, and digests of all runs and of the text without repeats."""
+    runs = periodic_runs(docs)
+    # Runs come ordered by start, then period, so the first of equals stays.
+    longest = F.expr("aggregate(runs, get(runs, 0), (best, r) -> if(r.length * best.period > best.length * r.period, r, best))")
+    listed = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return (runs.withColumns({"n_runs": F.size("runs").cast("long"), "top": longest}).select(
+        "doc_id", "n_runs", "top.start", "top.length", "top.period", F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    decoded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), tokenizer_path()), tokenizer_path())
+    return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
