@@ -16,7 +16,9 @@ circle.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +128,12 @@ def count_phrases(batch: pa.RecordBatch, scan: int, circle: int, longest: int, f
         since[at] = frequent[keys & np.uint64(SLOTS - 1)]
 
 
+@lru_cache(maxsize=1)
+def _unpacked(table: bytes) -> np.ndarray:
+    """The table of frequent slots as the worker uses it; it outlives the task."""
+    return np.frombuffer(zlib.decompress(table), np.uint8)
+
+
 def _slots(phrases: DataFrame) -> np.ndarray:
     """The distinct slots of phrases; at most ``SLOTS`` numbers, however many phrases there are."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,11 +168,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, text: str =
     frequent = np.full(SLOTS, NEVER, np.uint8)
     open_counts, results, scan, last_news = None, [], 0, 0
     while scan < last_news + shards:
-        known = spark.sparkContext.broadcast(frequent)
+        known = spark.sparkContext.broadcast(zlib.compress(frequent, 1))
 
         def run(batches: Iterable[pa.RecordBatch], scan: int = scan, known=known) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, "text"):
-                yield from count_phrases(batch, scan, shards, longest, known.value)
+                yield from count_phrases(batch, scan, shards, longest, _unpacked(known.value))
 
         counts = dealt.filter(F.col("shard") == scan % shards).select("grp", "text").mapInArrow(run, COUNTS)
         counts = counts if open_counts is None else counts.unionByName(open_counts)
@@ -173,13 +181,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, text: str =
         counts = stored(counts.groupBy("grp", "phrase", "begun").agg(F.sum("count").alias("count")).filter(enough | ~complete), "counts")
         open_counts = counts.filter(~complete)
         results.append(counts.filter(complete))
-        slots = _slots(counts.filter((F.col("count") >= least) & (F.col("phrase") != "")))
+        slots = _slots(counts.filter((F.col("count") >= least) & (F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest)))
         news = slots[frequent[slots] == NEVER]
         if len(news):
             frequent = frequent.copy()
             frequent[news] = scan
             last_news = scan
-        known.unpersist()
+        known.destroy()
     found = results[0]
     for more in results[1:]:
         found = found.unionByName(more)
