@@ -33,11 +33,12 @@ def resolved_prices(daily_prices: DataFrame) -> DataFrame:
     """One current row per (symbol, trade_date): the delivery with the greatest
     loaded_at, then the greatest batch_id, wins.
 
-    Both make one number, so that a single hash aggregation (with a map-side
-    partial step) resolves repeats, late batches and re-deliveries.
+    One aggregation (with a map-side partial step) resolves repeats, late
+    batches and re-deliveries.
     """
-    return (daily_prices.withColumn("_delivery", _delivery()).groupBy("symbol", "trade_date")
-            .agg(*[F.max_by(c, "_delivery").alias(c) for c in RESOLVED_COLUMNS[2:]]))
+    latest = F.max(F.struct("loaded_at", "batch_id", "adj_close", "close", "volume")).alias("_latest")
+    return (daily_prices.groupBy("symbol", "trade_date").agg(latest)
+            .select("symbol", "trade_date", *[F.col("_latest")[c].alias(c) for c in RESOLVED_COLUMNS[2:]]))
 
 
 def price_scan(daily_prices: DataFrame, symbols: DataFrame, params: ScreenParams = ScreenParams(),
@@ -74,9 +75,15 @@ def year_end_window(daily_prices: DataFrame, symbols: DataFrame,
 
 
 def year_end_price(window: DataFrame) -> DataFrame:
-    """Mean adjusted close over each symbol's year-end window: (symbol, year, eoy_price, days)."""
-    return (window.groupBy("symbol", "year")
-            .agg(F.avg("adj_close").alias("eoy_price"), F.count("*").cast("int").alias("days")))
+    """Mean adjusted close over each symbol's year-end window: (symbol, year, eoy_price, days).
+
+    A window has one price a day. They are added in order of their dates, so
+    that the last digits are the same on every run.
+    """
+    by_day = F.array_sort(F.collect_list(F.struct("trade_date", "adj_close")))
+    total = F.aggregate("_prices", F.lit(0.0), lambda sum_, day: sum_ + day["adj_close"])
+    return (window.groupBy("symbol", "year").agg(by_day.alias("_prices"))
+            .select("symbol", "year", (total / F.size("_prices")).alias("eoy_price"), F.size("_prices").alias("days")))
 
 
 def annual_return(eoy: DataFrame, symbols: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:

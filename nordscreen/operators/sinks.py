@@ -2,8 +2,8 @@
 screen itself and year-partitioned snapshots.
 
 Key-ratio sections have one table each, with a column per metric. They are
-kept in one long, table-partitioned dataset (``table_name`` selects a table)
-with a column catalogue holding each column's comment, so all sections are
+kept in one long dataset (``table_name`` selects a table) in buckets of tickers,
+so that a changed company rewrites one bucket, with a column catalogue holding each column's comment, so all sections are
 written by one job and a new metric never rewrites a schema; the wide form of
 any section is one pivot away (:meth:`RatioStore.section_table`).
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nordscreen.config import AS_OF, KEY_FINANCIALS, STATEMENT_TABLES
 from nordscreen.functions import label_slug, storage_decimal
+from nordscreen.operators.buckets import BucketTable
 from nordscreen.operators.store import VersionedTable
 
 RATIO_TABLE_KEYS = ["table_name", "ticker", "period", "column_name"]
@@ -50,7 +51,7 @@ class RatioStore:
     """The stored key-ratio section tables under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.rows = VersionedTable(spark, f"{root}/ratio_sections", RATIO_TABLE_KEYS, ["table_name"])
+        self.rows = BucketTable(spark, f"{root}/ratio_sections", "ticker")
         self.columns = VersionedTable(spark, f"{root}/ratio_columns", ["table_name", "column_name"])
 
     def upsert(self, facts: DataFrame, prefix: str = "") -> DataFrame:
@@ -100,12 +101,12 @@ def statement_table_rows(line_items: DataFrame, values: DataFrame, prefix: str =
                     *[storage_decimal(F.col(f"year_{y}")).alias(f"year_{y}") for y in years]))
 
 
-def statement_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/statements", STATEMENT_KEYS, ["table_name"])
+def statement_store(spark: SparkSession, root: str) -> BucketTable:
+    return BucketTable(spark, f"{root}/statements", "ticker")
 
 
-def unit_store(spark: SparkSession, root: str, prefix: str = "") -> VersionedTable:
-    return VersionedTable(spark, f"{root}/{prefix}unit", ["ticker"])
+def unit_store(spark: SparkSession, root: str, prefix: str = "") -> BucketTable:
+    return BucketTable(spark, f"{root}/{prefix}unit", "ticker")
 
 
 def unit_rows(units: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def store_statement_tables(pipe: Pipeline, root: str, prefix: str = "") -> DataF
     """Upserts accepted statement sets into the statement tables and the unit table."""
     st = pipe.statements
     rows = sinks.statement_table_rows(st.accepted_lines(), st.accepted_values(), prefix, pipe.params.as_of)
-    sinks.unit_store(pipe.spark, root, prefix).upsert(sinks.unit_rows(st.units()))
-    return sinks.statement_store(pipe.spark, root).upsert(rows)
+    sinks.unit_store(pipe.spark, root, prefix).upsert(sinks.unit_rows(st.units()), ["ticker"])
+    return sinks.statement_store(pipe.spark, root).upsert(rows, sinks.STATEMENT_KEYS)
 
 
 def ratio_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def unit_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fiscal-year-end month and currency per company, stored keyed by ticker."""
     pipe = Pipeline(spark, tables_dir)
     store = sinks.unit_store(spark, run_dir(spark, "unit-table"))
-    return store.upsert(sinks.unit_rows(pipe.statements.units()))
+    return store.upsert(sinks.unit_rows(pipe.statements.units()), ["ticker"])
 
 
 def panel_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

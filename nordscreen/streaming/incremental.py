@@ -3,108 +3,30 @@
 Landed rows arrive as files in an arrival folder. A streaming query over that
 folder (``trigger(availableNow=True)``) hands each micro-batch to
 ``foreachBatch``, and the query's checkpoint records which files were
-processed, so a run that stops anywhere resumes where it left off.
+processed, so a run that stops anywhere resumes where it left off and repeats
+the micro-batch that it was in.
 
-Every micro-batch does two steps, both append-only (nothing is deleted):
+Every micro-batch does two steps that may both be repeated:
 
-1. append its rows to an arrival log partitioned by key bucket; a replayed
-   micro-batch appends its rows again, which the latest-wins rules below
-   treat as the exact repeats they are;
-2. recompute the stored result for every key bucket the micro-batch touched,
-   from *all* logged rows of those buckets, and append it as a new version of
-   those buckets. Readers take the newest version of each bucket.
+1. append its rows to a log of all arrivals, in folders by bucket; rows that
+   come again are the exact repeats that the latest-wins rules expect;
+2. compute the results of the buckets that the micro-batch touched from all
+   logged rows of these buckets, and replace those buckets.
 
-Because each touched bucket is recomputed from the whole log with the
-latest-wins rules of the batch jobs, the stored result always equals one
-full run over the rows that have arrived, whatever the arrival order, repeats
-or restarts. Writes are proportional to the touched buckets, not the table.
+So the stored results always equal one full run over the rows that have
+arrived, whatever their order, and work and writes are in proportion to the
+touched buckets, not to the table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nordscreen.operators.store import list_children
-
-BUCKET = "_bucket"
-VERSION = "_version"
-PRESENT = "_present"
-
-
-def _extended(schema, *extra):
-    """A copy of ``schema`` with extra (name, type) fields; the input is not changed."""
-    from pyspark.sql.types import StructType
-
-    out = StructType(list(schema.fields))
-    for name, kind in extra:
-        out = out.add(name, kind)
-    return out
-
-
-def bucket_of(col, buckets: int):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-class BucketedTable:
-    """A table partitioned by key bucket whose buckets are replaced whole by
-    appending a new version of them.
-
-    A recomputed bucket may have no rows left; it still gets one placeholder
-    row (``_present`` false) so that its new version exists and hides the old
-    rows. A version counts once its marker is written, which happens after all
-    its rows: a write that stopped part-way is never read. Readers see only
-    present rows of each bucket's newest finished version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.finished = f"{self.path}-finished"
-
-    def replace_touched(self, result: DataFrame, touched: DataFrame, epoch_id: int) -> None:
-        """New version of the ``touched`` buckets (a ``_bucket`` column) holding ``result``."""
-        version = f"{epoch_id:012d}-{uuid.uuid4().hex}"
-        holders = touched.select(BUCKET, F.lit(False).alias(PRESENT))
-        rows = (result.withColumn(PRESENT, F.lit(True)).unionByName(holders, allowMissingColumns=True)
-                .withColumn(VERSION, F.lit(version)))
-        rows.write.mode("append").partitionBy(BUCKET, VERSION).parquet(self.path)
-        marker = self.spark.range(1).select(F.lit(version).alias(VERSION))
-        marker.write.mode("append").parquet(self.finished)
-
-    def read(self, schema=None) -> DataFrame | None:
-        if not any(n.startswith("part-") for n in list_children(self.spark, self.finished)):
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(_extended(schema, (PRESENT, "boolean"), (BUCKET, "integer"),
-                                             (VERSION, "string")))
-        finished = self.spark.read.schema(f"{VERSION} string").parquet(self.finished)
-        df = reader.parquet(self.path).join(finished, VERSION, "left_semi")
-        # One row per bucket: bounded by the bucket count, so it is broadcast.
-        newest = df.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-        return (df.join(F.broadcast(newest), [BUCKET, VERSION]).filter(F.col(PRESENT))
-                .drop(PRESENT, BUCKET, VERSION))
-
-
-class ArrivalLog:
-    """Every arrived row, partitioned by key bucket (append-only)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(BUCKET).parquet(self.path)
-
-    def rows_of(self, buckets: DataFrame, schema) -> DataFrame:
-        """Logged rows of the given buckets (``buckets`` has a ``_bucket`` column)."""
-        full = _extended(schema, (BUCKET, "integer"))
-        return (self.spark.read.schema(full).parquet(self.path)
-                .join(F.broadcast(buckets), BUCKET, "left_semi"))
+from nordscreen.operators.buckets import BUCKET, BucketTable, bucket_numbers, bucket_of
 
 
 def run_until_caught_up(source: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -116,36 +38,39 @@ def run_until_caught_up(source: DataFrame, process: Callable[[DataFrame, int], N
 
 
 class BucketedIngest:
-    """Arrival folder -> arrival log -> bucket-wise recomputed result tables.
+    """Arrival folder -> log of arrivals -> result tables, bucket by bucket.
 
     ``compute(rows) -> {name: DataFrame}`` turns all logged rows of some
-    buckets into result rows that carry ``_bucket`` (derived from ``key``).
+    buckets into results. ``bucket`` gives the bucket number of an arriving row,
+    and of a result row that doesn't carry its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema, key: str,
-                 compute: Callable[[DataFrame], dict[str, DataFrame]], buckets: int = 16,
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
+                 compute: Callable[[DataFrame], dict[str, DataFrame]], bucket: Column | None = None,
                  prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
         self.compute = compute
-        self.buckets = buckets
+        self.bucket = bucket_of(key) if bucket is None else bucket
         self.prepare = prepare
-        self.log = ArrivalLog(spark, f"{self.root}/log")
 
-    def table(self, name: str) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.root}/{name}")
+    def table(self, name: str) -> BucketTable:
+        return BucketTable(self.spark, f"{self.root}/{name}", self.key, self.bucket)
 
     def _process(self, batch: DataFrame, epoch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
-        rows = rows.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-        self.log.append(rows)
-        touched = rows.select(BUCKET).distinct()
-        logged = self.log.rows_of(touched, self.schema)
+        rows = rows.withColumn(BUCKET, self.bucket)
+        touched = bucket_numbers(rows)
+        if not touched:
+            return
+        log = f"{self.root}/log"
+        rows.write.mode("append").partitionBy(BUCKET).parquet(log)
+        with_bucket = StructType([*self.schema.fields]).add(BUCKET, "integer")
+        logged = self.spark.read.schema(with_bucket).parquet(log).filter(F.col(BUCKET).isin(touched))
         for name, result in self.compute(logged).items():
-            out = result.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-            self.table(name).replace_touched(out, touched, epoch_id)
+            self.table(name).replace(result, touched)
 
     def run(self, arrival_dir: str, max_files_per_trigger: int | None = None) -> None:
         """Processes every file that has arrived and is not yet recorded in the checkpoint."""
@@ -154,9 +79,7 @@ class BucketedIngest:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         run_until_caught_up(reader.parquet(arrival_dir), self._process, f"{self.root}/_checkpoint")
 
-    def result(self, name: str, schema) -> DataFrame:
+    def result(self, name: str, schema: StructType) -> DataFrame:
         """The stored result ``name`` (empty if never written)."""
-        df = self.table(name).read(schema)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames())
+        stored = self.table(name).read(schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored.select(*schema.fieldNames())

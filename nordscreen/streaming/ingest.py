@@ -8,7 +8,7 @@ arrive, or after a stop, resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -30,7 +30,8 @@ from nordscreen.operators import sinks
 from nordscreen.operators.ratios import FACT_COLUMNS, RatioParse
 from nordscreen.operators.statements import StatementParse
 from nordscreen.operators.universe import listing_universe_parts
-from nordscreen.streaming.incremental import BUCKET, BucketedIngest, bucket_of
+from nordscreen.operators.buckets import BUCKET, BUCKETS, bucket_of
+from nordscreen.streaming.incremental import BucketedIngest
 
 
 def _schema(*fields) -> StructType:
@@ -43,7 +44,7 @@ DAILY_PRICES_SCHEMA = _schema(("symbol", S), ("trade_date", D), ("adj_close", F6
                               ("volume", I64), ("batch_id", I64), ("loaded_at", TS))
 RESOLVED_SCHEMA = _schema(("symbol", S), ("trade_date", D), ("adj_close", F64), ("close", F64),
                           ("volume", I64), ("batch_id", I64))
-RETURNS_SCHEMA = _schema(("symbol", S), ("year", I32), ("eoy_price", F64), ("annual_return", F64))
+YEAR_END_SCHEMA = _schema(("symbol", S), ("year", I32), ("eoy_price", F64))
 RATIO_PAYLOADS_SCHEMA = _schema(("ticker", S), ("fetched_at", TS), ("payload", S))
 STATEMENT_PAYLOADS_SCHEMA = _schema(("ticker", S), ("statement", S), ("fetched_at", TS), ("payload", S))
 LISTING_FILES_SCHEMA = _schema(("source", S), ("body", BinaryType()), ("landed_at", TS))
@@ -57,53 +58,52 @@ UNIVERSE_SCHEMA = _schema(("source", S), ("row_no", I32), ("name", S), ("ticker"
 
 # ------------------------------------------------------------------ prices
 
-def price_batch_ingest(spark: SparkSession, root: str, buckets: int = 16) -> BucketedIngest:
+def _year_bucket(buckets: int) -> Column:
+    """One bucket per year and group of symbols: a delivery of some symbols' year touches only these.
+
+    The benchmark comes with every delivery, but only one year of it at a time.
+    """
+    return (F.year("trade_date") * buckets + bucket_of("symbol", buckets)).cast("int")
+
+
+def price_batch_ingest(spark: SparkSession, root: str, buckets: int = BUCKETS) -> BucketedIngest:
     """Price deliveries -> the stored resolved price table (greatest loaded_at,
-    then batch_id, per symbol and day). The log records every processed batch."""
-    return BucketedIngest(spark, root, DAILY_PRICES_SCHEMA, "symbol",
-                          lambda rows: {"resolved": P.resolved_prices(rows)}, buckets)
+    then batch_id, per symbol and day)."""
+    def compute(rows: DataFrame) -> dict[str, DataFrame]:
+        return {"resolved": P.resolved_prices(rows).withColumn(BUCKET, _year_bucket(buckets))}
+
+    return BucketedIngest(spark, root, DAILY_PRICES_SCHEMA, "symbol", compute, _year_bucket(buckets))
 
 
 def resolved_price_table(ingest: BucketedIngest) -> DataFrame:
     return ingest.result("resolved", RESOLVED_SCHEMA)
 
 
-def year_end_stream(spark: SparkSession, root: str, symbols: DataFrame,
-                    params: ScreenParams = ScreenParams(), buckets: int = 16) -> BucketedIngest:
-    """Price deliveries -> stored year-end prices and annual returns.
+def year_end_stream(spark: SparkSession, root: str, params: ScreenParams = ScreenParams(),
+                    buckets: int = BUCKETS) -> BucketedIngest:
+    """Price deliveries -> stored year-end prices of every delivered symbol.
 
     Only year-end-window rows are logged. A late or corrected delivery
-    recomputes every year of the symbols in its buckets, so following years'
-    returns move with it.
+    recomputes the years and symbols that it covers.
     """
-    def prepare(batch: DataFrame) -> DataFrame:
-        return P.year_end_filter(batch, params)
-
     def compute(rows: DataFrame) -> dict[str, DataFrame]:
-        touched = rows.select(BUCKET).distinct()
-        listed = (symbols.withColumn(BUCKET, bucket_of(F.col("symbol"), buckets))
-                  .join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET))
-        window = P.price_scan(rows.drop(BUCKET), listed, params)
-        eoy = P.year_end_price(window.select("symbol", F.year("trade_date").alias("year"), "trade_date",
-                                             "adj_close"))
-        return {"returns": P.annual_return(eoy, listed, params)}
+        window = P.resolved_prices(rows).filter("adj_close IS NOT NULL").withColumn("year", F.year("trade_date"))
+        prices = P.year_end_price(window).drop("days")
+        return {"year_end": prices.withColumn(BUCKET, (F.col("year") * buckets + bucket_of("symbol", buckets)).cast("int"))}
 
-    return BucketedIngest(spark, root, DAILY_PRICES_SCHEMA, "symbol", compute, buckets, prepare)
+    return BucketedIngest(spark, root, DAILY_PRICES_SCHEMA, "symbol", compute, _year_bucket(buckets),
+                          lambda batch: P.year_end_filter(batch, params))
 
 
 def year_end_returns(ingest: BucketedIngest, symbols: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:
-    """Stored returns on the full grid of the given symbols (symbols whose
-    buckets never saw a delivery read as unpriced)."""
-    stored = ingest.result("returns", RETURNS_SCHEMA)
-    grid = symbols.select("symbol", F.explode(F.sequence(F.lit(params.first_year), F.lit(params.last_year)))
-                          .alias("year"))
-    return (grid.join(stored, ["symbol", "year"], "left")
-            .select("symbol", F.col("year").cast("int"), "eoy_price", "annual_return"))
+    """Year-end prices and annual returns of the given symbols, from the stored
+    year-end prices: a corrected year moves the returns after it, too."""
+    return P.annual_return(ingest.result("year_end", YEAR_END_SCHEMA), symbols, params)
 
 
 # ------------------------------------------------------------------ key ratios and statements
 
-def ratio_ingest(spark: SparkSession, root: str, buckets: int = 16, prefix: str = "") -> BucketedIngest:
+def ratio_ingest(spark: SparkSession, root: str, buckets: int = BUCKETS, prefix: str = "") -> BucketedIngest:
     """Key-ratio fetches -> stored facts, section-table rows and rejects of the
     latest fetch per ticker."""
     def compute(rows: DataFrame) -> dict[str, DataFrame]:
@@ -112,11 +112,11 @@ def ratio_ingest(spark: SparkSession, root: str, buckets: int = 16, prefix: str
         section_rows, _ = sinks.ratio_table_rows(facts, prefix)
         return {"facts": facts.select(*FACT_COLUMNS), "sections": section_rows, "rejects": parse.rejects()}
 
-    return BucketedIngest(spark, root, RATIO_PAYLOADS_SCHEMA, "ticker", compute, buckets)
+    return BucketedIngest(spark, root, RATIO_PAYLOADS_SCHEMA, "ticker", compute, bucket_of("ticker", buckets))
 
 
 def statement_ingest(spark: SparkSession, root: str, params: ScreenParams = ScreenParams(),
-                     buckets: int = 16, prefix: str = "") -> BucketedIngest:
+                     buckets: int = BUCKETS, prefix: str = "") -> BucketedIngest:
     """Statement fetches -> stored statement-table rows, unit rows and rejects of
     the latest is, bs and cf per ticker."""
     def compute(rows: DataFrame) -> dict[str, DataFrame]:
@@ -124,7 +124,7 @@ def statement_ingest(spark: SparkSession, root: str, params: ScreenParams = Scre
         table_rows = sinks.statement_table_rows(st.accepted_lines(), st.accepted_values(), prefix, params.as_of)
         return {"statements": table_rows, "units": sinks.unit_rows(st.units()), "rejects": st.rejects()}
 
-    return BucketedIngest(spark, root, STATEMENT_PAYLOADS_SCHEMA, "ticker", compute, buckets)
+    return BucketedIngest(spark, root, STATEMENT_PAYLOADS_SCHEMA, "ticker", compute, bucket_of("ticker", buckets))
 
 
 def statement_table_schema(params: ScreenParams = ScreenParams()) -> StructType:
@@ -134,12 +134,12 @@ def statement_table_schema(params: ScreenParams = ScreenParams()) -> StructType:
 
 # ------------------------------------------------------------------ listings
 
-def listing_ingest(spark: SparkSession, root: str, buckets: int = 16) -> BucketedIngest:
+def listing_ingest(spark: SparkSession, root: str, buckets: int = BUCKETS) -> BucketedIngest:
     """Listing files -> the stored universe and quarantined rows, per source."""
     def compute(rows: DataFrame) -> dict[str, DataFrame]:
         universe, rejects = listing_universe_parts(rows.drop(BUCKET).dropDuplicates(["source", "body"]))
         return {"universe": universe, "rejects": rejects}
 
-    return BucketedIngest(spark, root, LISTING_FILES_SCHEMA, "source", compute, buckets)
+    return BucketedIngest(spark, root, LISTING_FILES_SCHEMA, "source", compute, bucket_of("source", buckets))
 
 

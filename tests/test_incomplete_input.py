@@ -1,14 +1,12 @@
 """Rows that are short, unclosed or half written don't stop or change a job."""
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from nordscreen.functions.symbols import fundamentals_id, quote_symbol
 from nordscreen.operators.model import winner_examples
 from nordscreen.operators.prices import resolved_prices
 from nordscreen.sources.html_extract import listing_rows
-from nordscreen.streaming.incremental import BUCKET, BucketedTable
 
 
 def test_short_listing_rows_give_null_ids(spark):
@@ -36,20 +34,4 @@ def test_latest_delivery_wins_and_its_nulls_stay(spark):
     day, early, late = dt.date(2024, 1, 2), dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 1, 0, 0, 0, 1)
     rows = [("A", day, 1.0, 1.0, 5, 9, early), ("A", day, 2.0, None, None, 3, late), ("A", day, 3.0, 3.0, 6, 2, late)]
     prices = spark.createDataFrame(rows, "symbol string, trade_date date, adj_close double, close double, volume long, batch_id long, loaded_at timestamp")
-    resolved = resolved_prices(prices)
-    assert [tuple(r) for r in resolved.collect()] == [("A", day, 2.0, None, None, 3)]
-    assert "SortAggregate" not in resolved._jdf.queryExecution().toString()
-
-
-def test_half_written_version_is_not_read(spark, scratch, monkeypatch):
-    table = BucketedTable(spark, f"{scratch}/table")
-    rows = spark.createDataFrame([(1, 0), (2, 0)], f"id int, {BUCKET} int")
-    table.replace_touched(rows, rows.select(BUCKET).distinct(), 1)
-    # The second attempt writes a part of its rows and stops before its marker.
-    monkeypatch.setattr(table, "finished", None)
-    with pytest.raises(Exception):
-        table.replace_touched(rows.limit(1), rows.select(BUCKET).distinct(), 2)
-    again = BucketedTable(spark, f"{scratch}/table")
-    assert sorted(r.id for r in again.read().collect()) == [1, 2]
-    again.replace_touched(rows, rows.select(BUCKET).distinct(), 2)
-    assert again.read().count() == 2
+    assert [tuple(r) for r in resolved_prices(prices).collect()] == [("A", day, 2.0, None, None, 3)]

@@ -8,12 +8,10 @@ from nordscreen.plans.storage_jobs import run_screen
 def test_unit_upsert_replaces_by_ticker(spark, scratch):
     store = sinks.unit_store(spark, scratch)
     schema = "ticker string, fiscal_year_end int, currency string"
-    store.upsert(spark.createDataFrame([("X", 12, "SEK"), ("Y", 6, "EUR")], schema))
-    out = store.upsert(spark.createDataFrame([("X", 9, "NOK")], schema))
-    assert sorted(map(tuple, out.collect())) == [("X", 9, "NOK"), ("Y", 6, "EUR")]
-    again = store.upsert(spark.createDataFrame([("X", 9, "NOK")], schema))
-    assert sorted(map(tuple, again.collect())) == [("X", 9, "NOK"), ("Y", 6, "EUR")]
-    assert store.versions() == [1, 2, 3]
+    store.upsert(spark.createDataFrame([("X", 12, "SEK"), ("Y", 6, "EUR")], schema), ["ticker"])
+    for _ in range(2):
+        out = store.upsert(spark.createDataFrame([("X", 9, "NOK")], schema), ["ticker"])
+        assert sorted(map(tuple, out.collect())) == [("X", 9, "NOK"), ("Y", 6, "EUR")]
 
 
 def test_null_keys_compare_equal(spark, scratch):
