@@ -1,12 +1,20 @@
-"""Fact versions over successive key-ratio fetches, and revision statistics."""
+"""Fact versions over successive key-ratio fetches, screen versions over successive runs, and revision statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as _dt
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nordscreen.operators.buckets import BucketTable
 from nordscreen.operators.ratios import RatioParse
+from nordscreen.operators.screen import PANEL_KEYS, SCREEN_COLUMNS
 from nordscreen.operators.store import VersionedTable
+from nordscreen.session import shared_dir
+from nordscreen.sources.tables import null_safe_keys
 
 FACT_KEY = ["ticker", "section", "metric_no", "period_no"]
 
@@ -88,6 +96,53 @@ def extend_fact_history(table: VersionedTable, ratio_payloads: DataFrame) -> Dat
     return table.upsert(ratio_fact_history(new, stored.filter("valid_to IS NULL")).checkpoint())
 
 
+#: Doubles whose relative difference is at most this are the same measure computed again.
+SAME_MEASURE = 1e-9
+
+
+def _same(old: Column, new: Column, kind: str) -> Column:
+    """Whether two values are equal: null to null, NaN to NaN, doubles up to ``SAME_MEASURE``."""
+    if kind != "double":
+        return old.eqNullSafe(new)
+    close = F.abs(old - new) <= SAME_MEASURE * F.greatest(F.abs(old), F.abs(new))
+    return old.eqNullSafe(new) | F.coalesce(close & (F.abs(old) < float("inf")) & (F.abs(new) < float("inf")), F.lit(False))
+
+
+def screen_history_table(spark: SparkSession, path: str) -> BucketTable:
+    """The stored screen history under ``path``, in buckets of tickers."""
+    return BucketTable(spark, path, "ticker")
+
+
+def extend_screen_history(table: BucketTable, screen: DataFrame, run_at: _dt.datetime) -> DataFrame:
+    """Adds the screen of the run at ``run_at`` to a stored history and returns the whole history.
+
+    A row's version is open (valid_to null) as long as runs yield the row with
+    the same values. Another value, or no such row any more, closes it at
+    ``run_at``; new and changed rows open a version. Only the buckets of such
+    rows are written, so repeating the latest run writes nothing. Runs are
+    added in order of their time; rows are told apart by ticker, year, symbol
+    and currency, where nulls are equal.
+    """
+    at = F.lit(run_at).cast("timestamp")
+    shared_dir(screen.sparkSession)
+    new = screen.select(*SCREEN_COLUMNS).checkpoint()
+    opened = new.withColumns({"valid_from": at, "valid_to": F.lit(None).cast("timestamp")})
+    stored = table.read()
+    if stored is None:
+        return table.upsert(opened, [*PANEL_KEYS, "valid_from"])
+    current = stored.filter("valid_to IS NULL")
+    old, now = current.alias("old"), new.alias("now")
+    values = [(c, kind) for c, kind in new.dtypes if c not in PANEL_KEYS]
+    same = reduce(and_, [_same(F.col(f"old.{c}"), F.col(f"now.{c}"), kind) for c, kind in values])
+    keys = reduce(and_, [F.col(f"old.{k}").eqNullSafe(F.col(f"now.{k}")) for k in PANEL_KEYS])
+    unchanged = old.join(now, keys).filter(same).select(*[F.col(f"now.{k}") for k in PANEL_KEYS]).checkpoint()
+    closed = (current.join(unchanged, null_safe_keys(current, unchanged, PANEL_KEYS), "left_anti")
+              .withColumn("valid_to", at))
+    fresh = opened.join(unchanged, null_safe_keys(opened, unchanged, PANEL_KEYS), "left_anti")
+    changes = closed.select(*opened.columns).unionByName(fresh)
+    return table.upsert(changes, [*PANEL_KEYS, "valid_from"])
+
+
 def payload_revisions(ratio_payloads: DataFrame) -> DataFrame:
     """Fetch and version counts per re-fetched ticker, and how many facts differ
     between its last two versions. Payloads are compared by their SHA-256; only

@@ -134,13 +134,17 @@ def price_panel(flags: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("ticker", "symbol", "year", "eoy_price", "annual_return", "winner_12m"))
 
 
-def price_unpivot(wide: DataFrame, symbols: list[str]) -> DataFrame:
-    """Wide date-by-symbol matrices back to long rows, dropping missing prices."""
-    cells = F.array(*[F.struct(F.lit(s).alias("symbol"), F.col(f"`{s}`").cast("double").alias("adj_close"))
-                      for s in symbols])
-    long = wide.select("trade_date", F.explode(cells).alias("cell"))
-    return (long.select(F.col("cell.symbol").alias("symbol"), "trade_date", F.col("cell.adj_close").alias("adj_close"))
-            .filter(F.col("adj_close").isNotNull()))
+def price_unpivot(matrix: DataFrame, headers: DataFrame, block: list[str]) -> DataFrame:
+    """Wide price matrices back to long rows (symbol, trade_date, adj_close), dropping missing prices.
+
+    A matrix is cut into blocks of symbols, told apart by the ``block`` columns:
+    ``headers`` has each block's ``symbols``, ``matrix`` one row per block and
+    trade_date with ``prices`` in the order of these symbols. So neither a row
+    nor the plan grows with the number of symbols.
+    """
+    cells = F.explode(F.arrays_zip("symbols", "prices")).alias("cell")
+    return (matrix.join(headers, block).select("trade_date", cells).filter("cell.prices IS NOT NULL")
+            .select(F.col("cell.symbols").alias("symbol"), "trade_date", F.col("cell.prices").cast("double").alias("adj_close")))
 
 
 def price_restatements(daily_prices: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Versioned parquet tables with keyed upserts.
+"""Versioned tables with keyed upserts.
 
 A table is a folder of numbered versions (``v=000001``, ``v=000002``, ...).
 Readers use the newest version that finished writing (it has ``_SUCCESS``);
@@ -41,11 +41,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """One stored table under ``path``, replaced row-wise by ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_by: list[str] | None = None,
+                 file_format: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.partition_by = partition_by or []
+        self.file_format = file_format
 
     def versions(self) -> list[int]:
         out = []
@@ -69,7 +71,7 @@ class VersionedTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self._version_path(vs[-1]))
+        return reader.format(self.file_format).load(self._version_path(vs[-1]))
 
     def write(self, df: DataFrame) -> DataFrame:
         """Writes ``df`` as the next version and returns it read back."""
@@ -78,10 +80,10 @@ class VersionedTable:
         # A version folder left by a writer that died has no _SUCCESS; skip past it.
         while path_exists(self.spark, self._version_path(nxt)):
             nxt += 1
-        writer = df.write.mode("errorifexists")
+        writer = df.write.format(self.file_format).mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._version_path(nxt))
+        writer.save(self._version_path(nxt))
         return self.read(df.schema if not self.partition_by else None).select(*df.columns)
 
     def upsert(self, new: DataFrame, replace_keys: list[str] | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nordscreen.config import BENCHMARK_SYMBOL
@@ -17,8 +17,14 @@ UNIVERSE_COLUMNS = ["source", "row_no", "name", "ticker", "symbol", "currency",
 
 
 def decode_utf8_dropping_invalid(body):
-    """Bytes decoded as UTF-8 with invalid byte sequences dropped."""
-    return F.regexp_replace(F.expr(f"make_valid_utf8(cast({body} as string))"), "�", "")
+    """Bytes decoded as UTF-8 with invalid byte sequences dropped.
+
+    Decoding marks these with U+FFFD. The text's own ones stand aside as the
+    noncharacter U+FFFF until the marks are removed.
+    """
+    mark, aside = F.lit("\ufffd"), F.lit("\uffff")
+    decoded = F.make_valid_utf8(F.replace(F.expr(f"cast({body} as string)"), mark, aside))
+    return F.replace(F.replace(decoded, mark, F.lit("")), aside, mark)
 
 
 def listing_file_rows(listing_files: DataFrame) -> DataFrame:
@@ -44,6 +50,12 @@ def listing_tsv_scan(listing_files: DataFrame) -> DataFrame:
             .select("source", F.col("row_no").cast("int"), "fields"))
 
 
+def listing_sectors(listing_files: DataFrame) -> DataFrame:
+    """(source, row_no, sector) of every kept listing line; the sector is the last field that its exchange defines."""
+    sector = F.when(F.col("source").contains("oslo"), F.get("fields", 2)).otherwise(F.get("fields", 4))
+    return listing_tsv_scan(listing_files).select("source", "row_no", sector.alias("sector"))
+
+
 def _required_fields(source):
     return F.when(source.contains("oslo"), F.lit(2)).otherwise(F.lit(4))
 
@@ -124,6 +136,32 @@ def listing_page_universe(listing_pages: DataFrame, benchmark: str = BENCHMARK_S
     return good.unionByName(bench)
 
 
+def listing_membership(listing_pages: DataFrame) -> DataFrame:
+    """When companies were listed: (url, ticker, valid_from, valid_to), one row per unbroken presence on a page.
+
+    Every fetch with at least one ticker is a full snapshot of its page;
+    others are skipped. A presence runs from the first fetch that shows the
+    ticker to the first later one that doesn't, and is open (valid_to null)
+    while the latest fetch shows it. No-break spaces count as spaces, so that
+    spacing delists nobody. Copies of a fetch count once.
+    """
+    parsed = parse_listing_pages(listing_pages.dropDuplicates(["url", "fetched_at"])).filter("usable")
+    cells = F.transform("cells", lambda c: F.replace(c, F.lit("\u00a0"), F.lit(" ")))
+    rows = parsed.select("url", "fetched_at", F.explode("rows").alias("cells")).select("url", "fetched_at", cells.alias("fields"))
+    shown = (rows.select("url", "fetched_at", fundamentals_id(F.col("url"), F.col("fields")).alias("ticker"))
+             .filter("ticker IS NOT NULL").distinct())
+    # One row per fetch: the windows over a page's fetches hold no companies.
+    in_turn = Window.partitionBy("url").orderBy("fetched_at")
+    fetches = (shown.select("url", "fetched_at").distinct()
+               .withColumns({"fetch_no": F.row_number().over(in_turn), "next_fetch": F.lead("fetched_at").over(in_turn)}))
+    # Fetches in a row keep the same distance to the number of times a ticker was seen.
+    seen = F.row_number().over(Window.partitionBy("url", "ticker").orderBy("fetch_no"))
+    return (shown.join(fetches, ["url", "fetched_at"]).withColumn("presence", F.col("fetch_no") - seen)
+            .groupBy("url", "ticker", "presence")
+            .agg(F.min("fetched_at").alias("valid_from"), F.max_by("next_fetch", "fetch_no").alias("valid_to"))
+            .drop("presence"))
+
+
 def symbol_to_ticker(universe: DataFrame) -> DataFrame:
     """Distinct (symbol, ticker) pairs of non-benchmark rows with both ids."""
     return (universe.filter(~F.col("is_benchmark") & F.col("symbol").isNotNull() & F.col("ticker").isNotNull())

@@ -64,6 +64,11 @@ def listing_source_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  U.listing_universe(land.listing_files))
 
 
+def listing_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each company joined and left each listing page."""
+    return U.listing_membership(Landing(spark, tables_dir).listing_pages)
+
+
 def symbol_to_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct quote symbol and fundamentals id pairs of the listings."""
     return _pipe(spark, tables_dir).pairs

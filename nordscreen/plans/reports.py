@@ -16,7 +16,7 @@ from nordscreen.functions import whole_days_between
 from nordscreen.operators import prices as P
 from nordscreen.operators import screen as S
 from nordscreen.operators import universe as U
-from nordscreen.operators.ranking import top_k_per_group
+from nordscreen.operators.ranking import equal_groups, top_k_per_group
 from nordscreen.plans.pipeline import Pipeline
 from nordscreen.sources.tables import LANDING_TABLES, Landing
 
@@ -79,10 +79,8 @@ def score_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sector_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screen scores per listing sector and year."""
     pipe = _pipe(spark, tables_dir)
-    tsv = U.listing_tsv_scan(pipe.landing.listing_files)
-    sector = F.when(F.col("source").contains("oslo"), F.get("fields", 2)).otherwise(F.get("fields", 4))
     sectors = (pipe.universe.filter(F.col("ticker").isNotNull()).select("source", "row_no", "ticker")
-               .join(tsv.select("source", "row_no", sector.alias("sector")), ["source", "row_no"])
+               .join(U.listing_sectors(pipe.landing.listing_files), ["source", "row_no"])
                .select("ticker", "sector").distinct())
     rows = pipe.screen.join(sectors, "ticker", "left")
     return (rows.groupBy("sector", "year")
@@ -119,6 +117,25 @@ def score_portfolio_returns(spark: SparkSession, tables_dir: str, min_score: int
             .select("year", "members", "portfolio_return", "benchmark_return", "excess"))
 
 
+RANKED_MEASURES = ["book_to_market", "ebitda_yield", "ebit_yield", "eps_yield", "roce", "piotroski_score",
+                   "quality_sort_key", "value_quality_sort_key"]
+
+
+def measure_return_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-year return of the fifths of all companies by each measure and year, and its excess over the benchmark."""
+    pipe = _pipe(spark, tables_dir)
+    following = pipe.returns.withColumn("year", F.col("year") - 1)
+    bench = F.broadcast(P.benchmark_returns(following, pipe.params.benchmark))
+    held = following.filter("annual_return IS NOT NULL").select("symbol", "year", F.col("annual_return").alias("next_return"))
+    measures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in RANKED_MEASURES]))
+    rows = (pipe.screen.join(held, ["symbol", "year"]).select("ticker", "symbol", "currency", "year", "next_return", measures.alias("m"))
+            .select("m.*", "ticker", "symbol", "currency", "year", "next_return").filter(F.abs("value") < float("inf")))
+    fifths = equal_groups(rows, ["measure", "year"], ["value", "ticker", "symbol", "currency"], 5, "quintile")
+    return (fifths.groupBy("measure", "year", "quintile").agg(F.count("*").alias("members"), F.avg("next_return").alias("mean_return"))
+            .join(bench, "year", "left")
+            .select("measure", "year", "quintile", "members", "mean_return", (F.col("mean_return") - F.col("benchmark_return")).alias("excess")))
+
+
 def exchange_excess_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each exchange's mean yearly stock return against the benchmark's."""
     pipe = _pipe(spark, tables_dir)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from nordscreen.config import ScreenParams
 from nordscreen.operators import sinks
+from nordscreen.operators import universe as U
+from nordscreen.operators.documents import company_documents as documents_of, publish_documents
 from nordscreen.operators.store import VersionedTable
 from nordscreen.plans.pipeline import Pipeline
 from nordscreen.session import run_dir
@@ -57,6 +59,13 @@ def panel_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_snapshot(Pipeline(spark, tables_dir).screen, path)
 
 
+def company_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document per listed company with its screen history, written as JSON and read back."""
+    pipe = Pipeline(spark, tables_dir)
+    documents = documents_of(pipe.screen, pipe.universe, U.listing_sectors(pipe.landing.listing_files))
+    return publish_documents(documents, run_dir(spark, "company-documents"))
+
+
 def run_screen(pipe: Pipeline, root: str) -> DataFrame:
     """The whole chain in one job: writes the rejects table and the stored
     screen (a full new version each run, so rerunning on unchanged input gives

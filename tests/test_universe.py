@@ -5,6 +5,7 @@ The listing files here are made up for the test.
 import datetime as dt
 
 from nordscreen.operators.universe import (
+    listing_membership,
     listing_source_diff,
     listing_tsv_scan,
     listing_universe_parts,
@@ -61,3 +62,27 @@ def test_pages_and_files_side_by_side(spark):
     # Pages that name no company leave the choice to the files.
     merged = universe_sources_merged(pages.filter("is_benchmark"), listed).collect()
     assert sorted(map(tuple, merged), key=repr) == sorted((("files", *r) for r in file_rows), key=repr)
+
+
+def test_genuine_replacement_characters_stay(spark):
+    body = "A\ufffdB AB\tAB\n".encode() + b"C\xff\xfeD\xe2\x82\tCD\n"
+    got = listing_tsv_scan(files(spark, [("l/stockholm_1.txt", body)])).orderBy("row_no").collect()
+    assert [r.fields for r in got] == [["A\ufffdB AB", "AB"], ["CD", "CD"]]
+
+
+def page(*companies):
+    rows = "".join(f"<tr><td>{t}</td><td>{t}</td><td>SEK</td><td>{t}</td><td>x</td></tr>" for t in companies)
+    return f"<table id='listedCompanies'><tr><th>Name</th></tr>{rows}</table>"
+
+
+def test_membership_over_successive_pages(spark):
+    one, two = "https://x/stockholm", "https://x/oslo"
+    fetches = {one: [page("A", "B", "B"), None, page("A&nbsp;", "C"), page("", ""), page("A ", "B", "C"), page("A ", "C")],
+               two: [page("OSE: A"), page("OSE: A")]}
+    rows = [(u, TS + dt.timedelta(days=i), html) for u, pages in fetches.items() for i, html in enumerate(pages)]
+    df = spark.createDataFrame(rows + rows[:2], "url string, fetched_at timestamp, html string")
+    got = {(r.url, r.ticker, (r.valid_from.day, r.valid_to and r.valid_to.day)) for r in listing_membership(df).collect()}
+    # Fetches 2 and 4 (2 and 4 December) name no company and are skipped.
+    assert got == {(one, "A", (1, 3)), (one, "B", (1, 3)), (one, "A ", (3, None)), (one, "C", (3, None)), (one, "B", (5, 6)),
+                   (two, "XOSL:A", (1, None))}
+    assert listing_membership(df.limit(0)).count() == 0
