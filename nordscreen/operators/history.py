@@ -39,8 +39,7 @@ def ratio_fact_history(ratio_payloads: DataFrame, open_versions: DataFrame | Non
     """
     parse = RatioParse(ratio_payloads, by_fetch=True)
     facts = parse.facts_with_position()
-    accepted = (parse.accepted().join(parse.exports.select("doc", "ticker", "fetched_at"), "doc")
-                .select("ticker", "fetched_at"))
+    accepted = parse.accepted().select("ticker", "fetched_at")
     seen = facts.select(*FACT_KEY, "fetched_at", "metric", "period_end", "value", F.col("fetched_at").alias("opened_at"))
     if open_versions is not None:
         before = F.lit(BEFORE_ALL).cast("timestamp").alias("fetched_at")
@@ -164,8 +163,7 @@ def payload_revisions(ratio_payloads: DataFrame) -> DataFrame:
               .select("ticker", F.explode(F.array("last_fetched_at", "prev_fetched_at")).alias("fetched_at")))
     docs = ratio_payloads.join(wanted, ["ticker", "fetched_at"], "left_semi")
     parse = RatioParse(docs, by_fetch=True)
-    ok = (parse.accepted().join(parse.exports.select("doc", "ticker", "fetched_at"), "doc")
-          .groupBy("ticker").agg(F.count("*").alias("n_ok")))
+    ok = parse.accepted().groupBy("ticker").agg(F.count("*").alias("n_ok"))
     facts = parse.facts().select("ticker", "fetched_at", "section", "metric_no", "period_no", "value")
     last = facts.join(pair.select("ticker", F.col("last_fetched_at").alias("fetched_at")), ["ticker", "fetched_at"])
     prv = facts.join(pair.select("ticker", F.col("prev_fetched_at").alias("fetched_at")), ["ticker", "fetched_at"])

@@ -108,15 +108,15 @@ class RatioParse:
                 .join(layout, "block_no", "left"))
         kept = ((~F.col("untitled")) & (F.col("n_blocks") >= RATIO_MIN_BLOCKS) & F.col("section").isNotNull()
                 & ((F.col("title") == F.col("expected")) | (F.col("head") == F.col("expected"))))
-        return rows.withColumn("kept", F.coalesce(kept, F.lit(False)))
+        rows = rows.withColumn("kept", F.coalesce(kept, F.lit(False)))
+        # A row for each document, also for those without data: whatever is asked about a document later needs no payload.
+        blank = F.col("payload").isNull() | (F.regexp_replace("payload", r"(?U)\s+", "") == "")
+        return rows.unionByName(self.exports.select("doc", *self._doc_cols, blank.alias("blank")), allowMissingColumns=True)
 
     def blocks(self) -> DataFrame:
         """(doc, block_no, title, row_no, cells) for documents with titled data."""
         return section_split(self.lines(), key="doc")
 
-    def _doc_keys(self) -> DataFrame:
-        return self.exports.select("doc", *self._doc_cols)
-
     def selected(self) -> DataFrame:
         """Kept blocks of documents with at least the layout's number of blocks:
         (doc, block_no, section).
@@ -136,7 +136,7 @@ class RatioParse:
                         "n_periods", F.get("header", 1).alias("first_period"), "header"))
 
     def _status(self) -> DataFrame:
-        """(doc, reason, currency) of every document; null reason when usable."""
+        """(doc, ticker, reason, currency) of every document (plus fetched_at when by fetch); null reason when usable."""
         rows = self._annotated()
         metric = F.col("kept") & ~F.col("is_header")
         bad = F.exists(F.slice("cells", F.lit(2), F.greatest(F.size("cells"), F.lit(1))),
@@ -144,30 +144,27 @@ class RatioParse:
         first_kf = (metric & (F.col("section") == KEY_FINANCIALS)
                     & (F.col("row_no") - F.col("has_header").cast("int") == 0))
         per_doc = (rows.groupBy("doc")
-                   .agg(F.max("untitled").alias("untitled"), F.max("n_blocks").alias("n_blocks"),
+                   .agg(*[F.max(c).alias(c) for c in [*self._doc_cols, "blank"]], F.max("untitled").alias("untitled"), F.max("n_blocks").alias("n_blocks"),
                         F.max(F.get("header", 1).rlike(_PERIOD)).alias("period_ok"),
                         F.max(metric & bad).alias("bad_value"),
                         F.max(F.when(first_kf, mil_currency(F.get("cells", 0)))).alias("currency")))
-        status = self.exports.select("doc", "payload").join(per_doc, "doc", "left")
-        reason = (F.when(F.col("payload").isNull() | (F.regexp_replace("payload", r"(?U)\s+", "") == ""),
-                         F.lit("empty payload"))
+        reason = (F.when(F.col("blank"), F.lit("empty payload"))
                   .when(F.coalesce(F.col("untitled"), F.lit(False)), F.lit("data line before any title"))
                   .when(F.coalesce(F.col("n_blocks"), F.lit(0)) < RATIO_MIN_BLOCKS,
                         F.lit(f"fewer than {RATIO_MIN_BLOCKS} blocks"))
                   .when(~F.coalesce(F.col("period_ok"), F.lit(False)), F.lit("no YYYY-MM period header"))
                   .when(F.coalesce(F.col("bad_value"), F.lit(False)), F.lit("non-numeric value"))
                   .when(F.col("currency").isNull(), F.lit("first Key Financials label names no currency")))
-        return status.select("doc", reason.alias("reason"), "currency")
+        return per_doc.select("doc", *self._doc_cols, reason.alias("reason"), "currency")
 
     def rejects(self) -> DataFrame:
         """(ticker, stage, reason) of rejected documents (plus fetched_at when by fetch)."""
         return (self._status().filter(F.col("reason").isNotNull())
-                .join(self._doc_keys(), "doc")
                 .select(*self._doc_cols, F.lit("ratios").alias("stage"), "reason"))
 
     def accepted(self) -> DataFrame:
-        """(doc, currency) of usable documents."""
-        return self._status().filter(F.col("reason").isNull()).select("doc", "currency")
+        """(doc, ticker, currency) of usable documents (plus fetched_at when by fetch)."""
+        return self._status().filter(F.col("reason").isNull()).drop("reason")
 
     def facts_with_position(self) -> DataFrame:
         """Facts of accepted documents, with the block position for ordering."""
@@ -181,8 +178,7 @@ class RatioParse:
                      "period_end": fiscal_period_end(F.col("first_period"), F.col("period_no")),
                      "period_label": F.get("header", F.col("period_no") + 1),
                  }))
-        return (facts.join(self._doc_keys(), "doc")
-                .select(*self._doc_cols, "block_no", "section", "metric", "metric_no", "period_no",
+        return (facts.select(*self._doc_cols, "block_no", "section", "metric", "metric_no", "period_no",
                         "period_label", "period_end", panel_year(F.col("period_end")).alias("year"),
                         "value", "currency"))
 

@@ -18,20 +18,22 @@ SCREEN_COLUMNS = PANEL_KEYS + VALUATION_COLUMNS + ["signals", "piotroski_score",
 SIGNAL_COLUMNS = [f"s{i}" for i in range(1, 10)]
 
 
-def combined_panel(ratio_panel: DataFrame, price_panel: DataFrame, statement_panel: DataFrame) -> DataFrame:
+def combined_panel(ratio_panel: DataFrame, price_panel: DataFrame, statement_panel: DataFrame,
+                   currencies: DataFrame | None = None) -> DataFrame:
     """Ratio rows with prices and statement inputs attached by (ticker, year),
     one row per listed symbol and per reporting currency, then zero-filled.
 
     The ratio panel decides which rows exist. Currency is spread over all of a
     company's years: each distinct non-null statement currency of the ticker
-    gives one row. Numbers missing after the joins become 0; symbol and
-    currency stay null.
+    gives one row. ``currencies`` has these pairs where they are known without
+    the panel. Numbers missing after the joins become 0; symbol and currency
+    stay null.
     """
     numeric = RATIO_COLUMNS + STATEMENT_COLUMNS + ["eoy_price"]
     prices = price_panel.select("ticker", "year", "symbol", "eoy_price", "winner_12m")
     stmts = statement_panel.select("ticker", "year", *[c for c in numeric if c in statement_panel.columns])
-    currencies = (statement_panel.filter(F.col("currency").isNotNull())
-                  .select("ticker", "currency").distinct())
+    if currencies is None:
+        currencies = statement_panel.filter(F.col("currency").isNotNull()).select("ticker", "currency").distinct()
     joined = (ratio_panel.select("ticker", "year", *[c for c in numeric if c in ratio_panel.columns])
               .join(prices, ["ticker", "year"], "left")
               .join(stmts, ["ticker", "year"], "left")

@@ -97,6 +97,14 @@ class StatementParse:
                         fiscal_period_end(F.get("periods", 0), F.lit(0)).alias("first_period_end"),
                         F.size("periods").cast("int").alias("period_count")))
 
+    def currencies(self) -> DataFrame:
+        """(ticker, currency) of the companies in the statement panel, without the panel's work."""
+        counted = F.count_if(F.col("statement").isin(*STATEMENTS))
+        dated = F.count_if((F.col("statement") == "bs") & fiscal_period_end(F.get("periods", 0), F.lit(0)).isNotNull())
+        return (self.good().groupBy("ticker")
+                .agg(counted.alias("n"), dated.alias("dated"), F.max(F.when(F.col("statement") == "cf", F.col("currency"))).alias("currency"))
+                .filter((F.col("n") == len(STATEMENTS)) & (F.col("dated") > 0) & F.col("currency").isNotNull()).select("ticker", "currency"))
+
     def accepted_values(self) -> DataFrame:
         return self.values().join(self.accepted_tickers(), "ticker", "left_semi")
 

@@ -93,7 +93,7 @@ class Pipeline:
     # ------------------------------------------------------------ panel and screen
     @cached_property
     def combined(self) -> DataFrame:
-        return S.combined_panel(self.ratio_panel, self.price_panel, self.statement_panel)
+        return S.combined_panel(self.ratio_panel, self.price_panel, self.statement_panel, self.statements.currencies())
 
     @cached_property
     def screen(self) -> DataFrame:

@@ -56,12 +56,15 @@ def latest_fetch(df: DataFrame, keys: list[str], order: str = "fetched_at") -> D
     """The row with the greatest ``order`` value per key.
 
     Rows that tie on the key and ``order`` are exact copies in the landing
-    tables, so any of them may stand for all. This is one aggregation with a
-    map-side partial step, keyed by ``keys``.
+    tables, so any of them may stand for all. Payloads are small but slow to
+    parse: dealing them into a fixed number of partitions keeps adaptive
+    execution from giving them all to one task. The aggregation uses the same
+    partitions.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys)
+    return (df.repartition(partitions, *keys).groupBy(*keys)
             .agg(F.max_by(packed, F.col(order)).alias("_latest"))
             .select(*keys, *[F.col("_latest")[c].alias(c) for c in others]))
 
