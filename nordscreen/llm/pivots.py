@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +36,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """(key, unit vector) of every vector that has a direction, among those of the most common length."""
+    """(key, unit vector) of every vector that has a direction."""
     v = F.col("v").cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(key).alias("key"), F.col(vector).alias("v")).filter(F.col("v").isNotNull() & finite)
     largest = F.aggregate(v, F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))
     rows = rows.withColumn("largest", largest).filter("largest > 0")
-    size = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.filter(F.size("v") == (size["n"] if size else 0)).withColumn("v", F.transform(v, lambda x: x / F.col("largest")))
+    rows = rows.withColumn("v", F.transform(v, lambda x: x / F.col("largest")))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     return rows.withColumn("norm", norm).select("key", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
 
@@ -94,24 +94,11 @@ def _compare(pivot: int, left: pa.Table, right: pa.Table | None, least: float, s
                      "peer": keys.take(pa.array(labels)).take(kept)})
 
 
-def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95, nearest: int = 8,
-                  shared: int = 3) -> DataFrame:
-    """(key, n_links, component_id, kept) for every vector.
-
-    n_links counts the other vectors found with cosine ``least`` or more;
-    component_id is the smallest key reachable over such links; kept marks the
-    vector that stands for its component. A vector that is null, zero, or holds
-    a null or non-finite component links with nothing, nor does one whose length
-    differs from the most common one. Exact copies are compared once for all of
-    them. ``key`` must be unique.
-    """
-    rows = stored(usable_vectors(vectors, key, vector), "vectors")
+def _groups_of_one_length(rows: DataFrame, least: float, nearest: int, shared: int) -> DataFrame:
+    """(_key, n_links, component) of every one of ``rows``: (key, unit vector), all vectors of the same length."""
     distinct = stored(rows.groupBy("v").agg(F.min("key").alias("key"), F.count("*").alias("copies")), "distinct")
     n_pivots = math.isqrt(distinct.count()) + nearest
     chosen = distinct.orderBy(F.xxhash64("key"), "key").limit(n_pivots).select("v").toArrow()["v"].combine_chunks()
-    columns = [F.col(key).alias(key)]
-    if not len(chosen):
-        return vectors.select(*columns, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"), F.lit(True).alias("kept"))
     pivots = _matrix(chosen)
     nearest, n_pivots = min(nearest, len(pivots)), len(pivots)
     needed = min(shared, nearest)
@@ -134,7 +121,27 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     groups = connected_components(found.select("key", "peer"), "key", "peer")
     named = (distinct.join(links, "key", "left").join(groups.withColumnRenamed("id", "key"), "key", "left")
              .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "key").alias("component")))
-    per_row = rows.join(named, "v").select(F.col("key").alias("_key"), "n_links", "component")
+    return rows.join(named, "v").select(F.col("key").alias("_key"), "n_links", "component")
+
+
+def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95, nearest: int = 8,
+                  shared: int = 3) -> DataFrame:
+    """(key, n_links, component_id, kept) for every vector.
+
+    n_links counts the other vectors found with cosine ``least`` or more;
+    component_id is the smallest key reachable over such links; kept marks the
+    vector that stands for its component. A vector that is null, zero, or holds
+    a null or non-finite component links with nothing. Vectors of each length are
+    compared among themselves. Exact copies are compared once for all of them.
+    ``key`` must be unique.
+    """
+    rows = stored(usable_vectors(vectors, key, vector).withColumn("size", F.size("v")), "vectors")
+    columns = [F.col(key).alias(key)]
+    lengths = [r[0] for r in rows.select("size").distinct().orderBy("size").collect()]
+    if not lengths:
+        return vectors.select(*columns, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"), F.lit(True).alias("kept"))
+    by_length = [_groups_of_one_length(rows.filter(F.col("size") == n).drop("size"), least, nearest, shared) for n in lengths]
+    per_row = reduce(DataFrame.unionByName, by_length)
     component = F.coalesce("component", key)
     return vectors.select(*columns).join(per_row, F.col(key) == F.col("_key"), "left").select(
         key, F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col(key) == component).alias("kept"))

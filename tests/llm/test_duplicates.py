@@ -85,6 +85,13 @@ def test_vector_groups_equal_brute_force(spark):
     assert vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(i, [1.0, float(i % 3)]) for i in range(9)] + [(20, [1.0, 0.0, 0.0]), (21, [2.0, 0.0, 0.0]), (22, [5.0]), (23, [0.0, 1.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got[20] == got[21] == (1, 20) and got[22] == (0, 22) and got[23] == (0, 23)
+    assert got[0] == got[3] == got[6] == (2, 0) and got[8][1] == got[2][1]
+
+
 def test_passages_survive_small_changes(spark, odd_docs, no_docs):
     rng = random.Random(6)
     passage = invented_text(rng, 90).split()
