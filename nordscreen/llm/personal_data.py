@@ -64,7 +64,7 @@ def pattern_spans(text: str) -> list[Span]:
     """(start, kind, end) of all spans that the patterns find, in order."""
     found = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p) <= 255 for p in (p.lstrip("0") or "0" for p in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])

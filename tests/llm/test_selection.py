@@ -123,6 +123,7 @@ def test_overlaps_equal_brute_force(spark, odd_docs, no_docs):
     ("10.0.0.255 and 10.0.0.256", [(0, 1, 10)]),
     ("4539 1488 0343 6467 / 4539 1488 0343 6468", [(0, 2, 19)]),
     ("+1 (017) 555-7713 +12", [(0, 3, 17)]),
+    ("0" * 5000 + ".1.1.1", [(0, 1, 5006)]), ("9" * 5000 + ".1.1.1", []),
     ("a@b@c.de", [(2, 0, 8)]), ("", [])])
 def test_patterns(text, want):
     # Addresses and numbers made up for the test.
