@@ -142,6 +142,34 @@ def extend_screen_history(table: BucketTable, screen: DataFrame, run_at: _dt.dat
     return table.upsert(changes, [*PANEL_KEYS, "valid_from"])
 
 
+def screen_changes(before: DataFrame, after: DataFrame, alone: dict[str, DataFrame]) -> DataFrame:
+    """Rows that differ between two screens, told apart by ticker, year, symbol and currency, where nulls are equal.
+
+    ``alone`` has, by table name, the screen with only that table's newer rows
+    added to the inputs of ``before``: the table is among a row's ``causes`` if
+    that screen differs from ``before`` there. All screens meet in one
+    aggregation by key.
+    """
+    screens = {"before": before, "after": after} | {f"with_{name}": screen for name, screen in alone.items()}
+    kinds = {c: kind for c, kind in before.dtypes if c in SCREEN_COLUMNS and c not in PANEL_KEYS}
+    tagged = [screen.select(*PANEL_KEYS, F.lit(name).alias("_screen"), F.struct(*kinds).alias("_row")) for name, screen in screens.items()]
+    rows = reduce(DataFrame.unionByName, tagged).groupBy(*PANEL_KEYS).agg(
+        *[F.max(F.when(F.col("_screen") == name, F.col("_row"))).alias(name) for name in screens])
+
+    def differing(name: str) -> Column:
+        return F.array_compact(F.array(*[F.when(~_same(F.col("before")[c], F.col(name)[c], kinds[c]), F.lit(c)) for c in sorted(kinds)]))
+
+    def differs(name: str) -> Column:
+        return (F.col("before").isNull() != F.col(name).isNull()) | (F.size(differing(name)) > 0)
+
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    none = F.array().cast("array<string>")
+    return (rows.filter((F.col("before").isNotNull() | F.col("after").isNotNull()) & differs("after"))
+            .select(*PANEL_KEYS, change.alias("change"), F.when(change == "changed", differing("after")).otherwise(none).alias("changed_columns"),
+                    F.array_compact(F.array(*[F.when(differs(f"with_{name}"), F.lit(name)) for name in sorted(alone)])).alias("causes"),
+                    F.col("before.piotroski_score").alias("score_before"), F.col("after.piotroski_score").alias("score_after")))
+
+
 def payload_revisions(ratio_payloads: DataFrame) -> DataFrame:
     """Fetch and version counts per re-fetched ticker, and how many facts differ
     between its last two versions. Payloads are compared by their SHA-256; only

@@ -31,6 +31,19 @@ class Pipeline:
         self.landing = landing or Landing(spark, base_dir)
         self.ratio_inputs, self.statement_inputs = bind_inputs(inputs)
 
+    def with_table_of(self, other: Pipeline, table: str) -> Pipeline:
+        """This pipeline with one landing table, and what is parsed from it, as ``other`` has it."""
+        def holder(name: str) -> Pipeline:
+            return other if name == table else self
+
+        mixed = Pipeline(self.spark, self.landing.base_dir, self.params, Landing(self.spark, self.landing.base_dir))
+        mixed.ratio_inputs, mixed.statement_inputs = self.ratio_inputs, self.statement_inputs
+        for name in ("listing_files", "daily_prices"):
+            setattr(mixed.landing, name, getattr(holder(name).landing, name))
+        mixed.ratios = holder("ratio_payloads").ratios
+        mixed.statements = holder("statement_payloads").statements
+        return mixed
+
     # ------------------------------------------------------------ universe
     @cached_property
     def universe(self) -> DataFrame:
