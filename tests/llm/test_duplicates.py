@@ -129,3 +129,26 @@ def test_passages_with_evenly_spread_changes(spark):
         texts += [f"{invented_text(rng, 40)} {' '.join(words)} {invented_text(rng, 60)}" for words in (passage, changed)]
     found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.other, r.doc_id) for r in found} == {(i, i + 1) for i in range(0, len(texts), 2)}
+
+
+def test_changed_passages_meet_past_earlier_excerpts(spark):
+    rng = random.Random(9)
+    texts, pairs = [], []
+    for _ in range(60):
+        passage = invented_text(rng, 60).split()
+        for start in (0, 15, 30):
+            texts.append(f"{invented_text(rng, 40)} {' '.join(passage[start:start + 30])} {invented_text(rng, 40)}")
+        spots = rng.sample(range(60), 5)
+        changed = ["changed" if i in spots else word for i, word in enumerate(passage)]
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [f"{invented_text(rng, 30)} {' '.join(words)} {invented_text(rng, 50)}" for words in (passage, changed)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    links = {(r.other, r.doc_id) for r in found}
+    assert links <= set(pairs) and len(links) >= 0.9 * len(pairs)
+
+
+def test_copies_are_listed_with_their_first_document(spark):
+    text = invented_text(random.Random(10), 70)
+    docs = spark.createDataFrame([(i, text) for i in range(40)] + [(50, f"{text} more"), (51, "short text"), (52, "short text")], "doc_id long, text string")
+    found = {r.doc_id: (r.other, r.start, r.end, r.equal_words) for r in repeated_passages(docs).collect()}
+    assert found == {i: (0, 0, 70, 70) for i in [*range(1, 40), 50]}
