@@ -10,8 +10,9 @@ counted that can't reach the threshold.
 Tasks learn what to count from a table with one byte for each of ``SLOTS`` hash
 values: the scan from which phrases with that hash count as frequent. Its size
 doesn't depend on the texts. Phrases that share a slot may let a rare phrase be
-counted; they never keep a frequent one out, and every count covers a full
-circle.
+counted; they never keep a frequent one out. A phrase counts as frequent no
+earlier than it is counted itself, whatever its slot says, so every count covers
+a full circle.
 """
 
 from __future__ import annotations
@@ -83,7 +84,8 @@ def _group_words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarra
     """``piece_words`` of a batch, and word hashes that differ between groups."""
     found, texts, follows = piece_words(batch.column("text"))
     groups = batch.column("grp").dictionary_encode()
-    seeds = np.array([xxhash.xxh3_64_intdigest(g) for g in groups.dictionary.to_pylist()] or [0], np.uint64)
+    # Hashed otherwise than words: else the word "de" in the group "en" would equal the word "en" in the group "de".
+    seeds = np.array([xxhash.xxh3_64_intdigest(g, seed=1) for g in groups.dictionary.to_pylist()] or [0], np.uint64)
     return found, texts, follows, word_hashes(found) + seeds[groups.indices.to_numpy()][texts]
 
 
@@ -114,7 +116,7 @@ def count_phrases(batch: pa.RecordBatch, scan: int, circle: int, longest: int, f
         yield pa.RecordBatch.from_arrays(
             [batch.column("grp"), pa.array([""] * len(totals)), pa.array(np.zeros(len(totals), np.int32)), pa.array(totals)],
             ["grp", "phrase", "begun", "count"])
-    since = frequent[keys & np.uint64(SLOTS - 1)]
+    since = frequent[keys & np.uint64(len(frequent) - 1)]
     for size in range(2, longest + 1):
         begun = np.maximum(since[:-1], since[1:])
         at = np.flatnonzero((begun != NEVER) & follows[:-1])
@@ -125,7 +127,7 @@ def count_phrases(batch: pa.RecordBatch, scan: int, circle: int, longest: int, f
         if due.any():
             yield counts(at[due], keys[due], size, begun[due])
         since = np.full(len(found), NEVER, np.uint8)
-        since[at] = frequent[keys & np.uint64(SLOTS - 1)]
+        since[at] = np.maximum(begun, frequent[keys & np.uint64(len(frequent) - 1)])
 
 
 @lru_cache(maxsize=1)
@@ -134,15 +136,15 @@ def _unpacked(table: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(table), np.uint8)
 
 
-def _slots(phrases: DataFrame) -> np.ndarray:
-    """The distinct slots of phrases; at most ``SLOTS`` numbers, however many phrases there are."""
+def _slots(phrases: DataFrame, among: int) -> np.ndarray:
+    """The distinct slots of phrases; at most ``among`` numbers, however many phrases there are."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 found, texts, _, hashes = _group_words(batch)
                 sizes = np.bincount(texts, minlength=batch.num_rows)
                 first = np.cumsum(sizes) - sizes
-                slots = [(_phrase_keys(hashes, first[sizes == n], n) & np.uint64(SLOTS - 1)).astype(np.int32) for n in np.unique(sizes)]
+                slots = [(_phrase_keys(hashes, first[sizes == n], n) & np.uint64(among - 1)).astype(np.int32) for n in np.unique(sizes)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(slots)))], ["slot"])
 
     distinct = phrases.select("grp", F.col("phrase").alias("text")).mapInArrow(run, "slot int").distinct()
@@ -150,14 +152,15 @@ def _slots(phrases: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, text: str = "text", group: str = "lang",
-                     shards: int = 3) -> DataFrame:
+                     shards: int = 3, slots: int = SLOTS) -> DataFrame:
     """(grp, phrase, count) of all phrases of 1 to ``longest`` words with at least ``least`` occurrences in their group.
 
     The words of a phrase follow each other within a piece of a text (see
     ``piece_words``) and are joined by spaces; overlapping occurrences count.
     The row with an empty phrase holds the number of words of its group. Rows
     without a group form the group ``und``; null texts have no words. Equal
-    rows all count.
+    rows all count. ``slots``, a power of two, is the size of the table that
+    tells tasks what to count; it never changes the result.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "shards")
@@ -165,7 +168,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, text: str =
      .filter("text is not null").withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
      .write.partitionBy("shard").parquet(path))
     dealt = spark.read.schema("grp string, text string, shard int").parquet(path)
-    frequent = np.full(SLOTS, NEVER, np.uint8)
+    frequent = np.full(slots, NEVER, np.uint8)
     open_counts, results, scan, last_news = None, [], 0, 0
     while scan < last_news + shards:
         known = spark.sparkContext.broadcast(zlib.compress(frequent, 1))
@@ -181,8 +184,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, text: str =
         counts = stored(counts.groupBy("grp", "phrase", "begun").agg(F.sum("count").alias("count")).filter(enough | ~complete), "counts")
         open_counts = counts.filter(~complete)
         results.append(counts.filter(complete))
-        slots = _slots(counts.filter((F.col("count") >= least) & (F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest)))
-        news = slots[frequent[slots] == NEVER]
+        reached = _slots(counts.filter((F.col("count") >= least) & (F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest)), slots)
+        news = reached[frequent[reached] == NEVER]
         if len(news):
             frequent = frequent.copy()
             frequent[news] = scan

@@ -41,6 +41,24 @@ def test_frequent_phrases_equal_plain_counting(spark):
     assert frequent_phrases(docs.limit(0), 1).count() == 0
 
 
+def test_counts_are_whole_where_phrases_share_slots(spark):
+    rows = phrase_rows()
+    counts, totals = phrase_counts(rows, 5)
+    want = {(g, " ".join(p)): n for (g, p), n in counts.items() if n >= 12} | {(g, ""): n for g, n in totals.items()}
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    for slots in (16, 256):
+        got = frequent_phrases(docs, 12, shards=4, slots=slots).collect()
+        assert {(r.grp, r.phrase): r["count"] for r in got} == want and len(got) == len(want)
+
+
+def test_words_that_name_groups_are_counted_apart(spark):
+    rows = [(1, "en en x " * 5, "de", ""), (2, "de de y " * 7, "en", "")]
+    counts, totals = phrase_counts(rows, 3)
+    want = {(g, " ".join(p)): n for (g, p), n in counts.items() if n >= 4} | {(g, ""): n for g, n in totals.items()}
+    got = frequent_phrases(spark.createDataFrame(rows, DOCS).coalesce(1), 4, longest=3, shards=1).collect()
+    assert {(r.grp, r.phrase): r["count"] for r in got} == want and len(got) == len(want)
+
+
 def test_collocations_equal_plain_scoring(spark):
     rows = phrase_rows()
     counts, totals = phrase_counts(rows, 5)
