@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -58,52 +60,65 @@ def correlations(left: np.ndarray, right: np.ndarray, least_days: int) -> tuple[
     return found, days.astype(np.int64)
 
 
+def _packed_blocks(returns: DataFrame, blocks: int, days: int) -> DataFrame:
+    """(side, symbols, changes): one row for each block of symbols, ``changes`` holding a float64 row of ``days`` for each."""
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by("symbol").combine_chunks()
+        cells = group["returns"].combine_chunks()
+        row = np.repeat(np.arange(len(group)), pa.compute.list_value_length(cells).to_numpy())
+        day, change = (pa.compute.struct_field(cells.flatten(), i).to_numpy() for i in (0, 1))
+        table = np.full((len(group), days), np.nan)
+        table[row, day] = change
+        return pa.table({"side": group["side"][:1], "symbols": pa.array([group["symbol"].to_pylist()], pa.list_(pa.string())),
+                         "changes": pa.array([table.tobytes()], pa.binary())})
+
+    side = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
+    return returns.withColumn("side", side).groupBy("side").applyInArrow(pack, "side int, symbols array<string>, changes binary")
+
+
 def return_peers(returns: DataFrame, peers: int = 5, least_days: int = 250, block: int = 1000) -> DataFrame:
     """(symbol, rank, peer, correlation, days): the symbols whose returns correlate most with each symbol's.
 
-    Every pair is compared over the days that both have. Symbols are dealt into
-    blocks of about ``block``; a task compares two blocks by matrix products and
-    passes on only the best peers of each symbol. Correlations are rounded to 9
-    decimals, ties go by peer.
+    Every pair is compared over the days that both have. Symbols are packed into
+    blocks of about ``block``, which are stored once and read from there for
+    each pair of blocks, so the returns are shuffled once however many blocks
+    there are. A task compares two blocks by matrix products and passes on only
+    the best peers of each symbol. Correlations are rounded to 9 decimals, ties
+    go by peer.
     """
     shared_dir(returns.sparkSession)
     returns = returns.checkpoint()
-    blocks = max(1, -(-returns.count() // block))
+    n_symbols, last_day = returns.agg(F.count("*"), F.max(F.array_max("returns.day_no"))).first()
+    days = (last_day or 0) + 1
+    blocks = max(1, -(-n_symbols // block))
+    packed = _packed_blocks(returns, blocks, days).repartition(blocks, "side").checkpoint()
 
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("symbol").combine_chunks()
-        names, side = group["symbol"].combine_chunks(), group["side"].to_numpy()
-        cells = group["returns"].combine_chunks()
-        row = np.repeat(np.arange(len(names)), pa.compute.list_value_length(cells).to_numpy())
-        day, change = (pa.compute.struct_field(cells.flatten(), i).to_numpy() for i in (0, 1))
-        table = np.full((len(names), int(day.max()) + 1), np.nan)
-        table[row, day] = change
-        first, second = (np.flatnonzero(side == group[c][0].as_py()) for c in ("first", "second"))
-        out = []
-        if len(first) and len(second):
-            found, days = correlations(table[first], table[second], least_days)
-            found = np.round(found, 9) + 0.0
-            if group["first"][0] == group["second"][0]:
-                np.fill_diagonal(found, np.nan)
-                ways = [(first, second, found, days)]
-            else:
-                ways = [(first, second, found, days), (second, first, found.T, days.T)]
-            for mine, others, values, common in ways:
-                # Stable, so equal correlations stay in order of the peers' names.
-                best = np.argsort(np.where(np.isnan(values), np.inf, -values), axis=1, kind="stable")[:, :peers]
-                at = np.repeat(np.arange(len(mine)), best.shape[1])
-                best = best.ravel()
-                known = ~np.isnan(values[at, best])
-                at, best = at[known], best[known]
-                out.append((mine[at], others[best], values[at, best], common[at, best]))
-        mine, others, values, common = (np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 4
-        return pa.table({"symbol": names.take(pa.array(mine)), "peer": names.take(pa.array(others)),
-                         "correlation": values.astype(float), "days": common})
-
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    dealt = (returns.withColumn("side", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")).select("*", other)
-             .select("symbol", "returns", "side", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second")))
-    best = dealt.groupBy("first", "second").applyInArrow(compare, "symbol string, peer string, correlation double, days long")
+    def best_peers(names: pa.Array, its: pa.Array, found: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
+        # Stable, so equal correlations stay in order of the peers' names.
+        best = np.argsort(np.where(np.isnan(found), np.inf, -found), axis=1, kind="stable")[:, :peers]
+        at = np.repeat(np.arange(len(names)), best.shape[1])
+        best = best.ravel()
+        known = ~np.isnan(found[at, best])
+        at, best = at[known], best[known]
+        return pa.RecordBatch.from_arrays([names.take(pa.array(at)), its.take(pa.array(best)), pa.array(found[at, best]), pa.array(common[at, best])],
+                                          ["symbol", "peer", "correlation", "days"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                names, its = (batch.column(c)[i].values for c in ("symbols", "other_symbols"))
+                mine, others = (np.frombuffer(batch.column(c)[i].as_buffer(), np.float64).reshape(-1, days) for c in ("changes", "other_changes"))
+                found, common = correlations(mine, others, least_days)
+                found = np.round(found, 9) + 0.0
+                if batch.column("side")[i] == batch.column("other_side")[i]:
+                    np.fill_diagonal(found, np.nan)
+                else:
+                    yield best_peers(its, names, found.T, common.T)
+                yield best_peers(names, its, found, common)
+
+    others = packed.select(*[F.col(c).alias(f"other_{c}") for c in packed.columns])
+    best = (packed.join(others, F.col("side") <= F.col("other_side"))
+            .mapInArrow(compare, "symbol string, peer string, correlation double, days long"))
     order = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= peers)
             .select("symbol", "rank", "peer", "correlation", "days"))

@@ -102,6 +102,13 @@ def test_peers_equal_pairwise_correlations(spark, block):
     assert got["TWIN", 1][:2] == ("S03", 1.0)
 
 
+def test_peers_of_more_blocks_copy_no_returns(spark):
+    returns = spark.createDataFrame([(f"S{i}", [(0, 0.1)]) for i in range(40)], "symbol string, returns array<struct<day_no: int, change: double>>")
+    plan = return_peers(returns, block=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "explode" not in plan
+    assert return_peers(returns.limit(0)).count() == 0
+
+
 def test_reconciled_figures(spark):
     day = dt.date(2022, 12, 31)
     wide = "ticker string, period_end date, values map<string,double>"
