@@ -28,6 +28,18 @@ def test_counts_at_every_prefix(odd_docs, odd_rows, no_docs, tokenizer):
     assert prefix_counts(no_docs, tokenizer).count() == 0
 
 
+def test_counts_inside_words(spark, tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    texts = ["incomprehensibilities", "  \n they'll've  <|endoftext|> <|endof", "日本語のテキスト\t\t x", "qzxj" * 900]
+    rows = prefix_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer)
+    for row in rows.select("*", bytes_within(40).alias("fitting")).collect():
+        text = texts[row.doc_id]
+        assert row.ends == [len(text[:i].encode()) for i in range(1, len(text) + 1)]
+        want = {i: len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(1, min(len(text), 400) + 1)}
+        assert row.counts[:400] == list(want.values())
+        assert row.fitting == len(text[:max(i for i, n in want.items() if n <= 40)].encode())
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(8)
     rows = [rng.integers(0, top, n).astype(np.uint32) for n, top in ((0, 9), (1, 9), (128, 2), (129, 50_000), (1000, 2 ** 32), (300, 1))]
