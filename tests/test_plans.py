@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from nordscreen.operators.ratios import export_currencies
 from nordscreen.plans import jobs, reports
+from nordscreen.plans.pipeline import Pipeline
 
 PYTHON_NODES = ("MapInArrow", "PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
@@ -47,3 +49,12 @@ def test_year_end_dates_reach_the_scan(spark, small_dir):
     plan = jobs.year_end_window(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "daily_prices" in line and "PushedFilters" in line]
     assert scan and all("trade_date" in line for line in scan)
+
+
+def test_currencies_are_found_without_sorting_facts(spark, small_dir):
+    facts = Pipeline(spark, small_dir).ratio_facts
+    found = export_currencies(facts)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    above_the_facts = plan[:plan.index("explode(")]
+    assert "HashAggregate" in above_the_facts and "Sort" not in above_the_facts
+    assert found.count() == facts.select("ticker").distinct().count() > 0
