@@ -12,7 +12,7 @@ from nordscreen.config import ScreenParams
 from nordscreen.operators import peers, portfolio, reconciliation
 from nordscreen.operators.history import screen_changes
 from nordscreen.operators.prices import resolved_prices
-from nordscreen.operators.ratios import ratio_wide_panel
+from nordscreen.operators.ratios import export_currencies, ratio_wide_panel
 from nordscreen.operators.statements import statement_wide_panel
 from nordscreen.plans.pipeline import Pipeline
 from nordscreen.plans.storage_jobs import point_in_time_pipeline
@@ -46,7 +46,7 @@ def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six figures as the key-ratio exports and as the statements give them, with their difference and scale."""
     pipe = Pipeline(spark, tables_dir)
     facts = pipe.ratios.facts_with_position()
-    currencies = facts.groupBy("ticker").agg(F.max("currency").alias("export_currency"))
+    currencies = export_currencies(facts).withColumnRenamed("currency", "export_currency")
     return reconciliation.source_reconciliation(ratio_wide_panel(facts), statement_wide_panel(pipe.statements)[0], currencies)
 
 
