@@ -51,10 +51,19 @@ class BucketTable:
         stored = self._stored(schema)
         return None if stored is None else stored.filter(F.col(self.key).isNotNull()).drop(BUCKET)
 
+    def stored_buckets(self) -> set[int]:
+        """Numbers of the buckets that have been written."""
+        return {int(name.split("=")[1]) for name in list_children(self.spark, self.path) if name.startswith(f"{BUCKET}=")}
+
+    def read_buckets(self, schema: StructType, numbers: list[int]) -> DataFrame:
+        """All rows of some stored buckets, with their bucket number."""
+        return self._stored(schema).filter(F.col(BUCKET).isin(numbers) & F.col(self.key).isNotNull())
+
     def replace(self, rows: DataFrame, touched: list[int]) -> None:
         """Makes ``rows`` the whole content of the ``touched`` buckets, which may end up empty.
 
-        ``rows`` may carry their bucket number already, and must not be read from this table.
+        ``rows`` may carry their bucket number already. They may come from this table:
+        Spark replaces its folders once all rows are written elsewhere.
         """
         placed = rows if BUCKET in rows.columns else rows.withColumn(BUCKET, self.bucket)
         # A bucket without rows has no folder to replace the old one, so each bucket also gets a row of nulls.

@@ -34,12 +34,17 @@ def ratio_table_rows(facts: DataFrame, prefix: str = "") -> tuple[DataFrame, Dat
     """
     section = F.when(F.col("section") == KEY_FINANCIALS,
                      F.concat_ws(" ", F.col("section"), F.col("currency"))).otherwise(F.col("section"))
-    named = (facts.withColumn("table_name", F.concat(F.lit(prefix), label_slug(section)))
+    # Names are made once for each metric of a company, not for each of its periods.
+    keys = ["ticker", "section", "currency", "metric", "metric_no"]
+    named = (facts.select(*keys).distinct()
+             .withColumn("table_name", F.concat(F.lit(prefix), label_slug(section)))
              .withColumn("column_name", label_slug(F.col("metric"))))
     first = Window.partitionBy("table_name", "ticker", "column_name").orderBy("metric_no")
-    firsts = (named.select("table_name", "ticker", "column_name", "metric_no").distinct()
-              .withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn"))
-    rows = (named.join(firsts, ["table_name", "ticker", "column_name", "metric_no"], "left_semi")
+    firsts = (named.withColumn("_rank", F.rank().over(first)).filter(F.col("_rank") == 1)
+              .dropna(subset=["table_name", "ticker", "column_name", "metric_no"])
+              .select(*[F.col(k).alias(f"_{k}") for k in keys], "table_name", "column_name"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) if k == "currency" else F.col(k) == F.col(f"_{k}") for k in keys]
+    rows = (facts.join(firsts, same)
             .select("table_name", "ticker", F.col("period_end").alias("period"), "column_name",
                     storage_decimal(F.col("value")).alias("value")))
     catalog = (named.groupBy("table_name", "column_name")

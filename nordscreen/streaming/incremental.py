@@ -11,7 +11,8 @@ Every micro-batch does two steps that may both be repeated:
 1. append its rows to a log of all arrivals, in folders by bucket; rows that
    come again are the exact repeats that the latest-wins rules expect;
 2. compute the results of the buckets that the micro-batch touched from all
-   logged rows of these buckets, and replace those buckets.
+   logged rows of these buckets, and replace those buckets. Where results
+   depend on one key only, those of keys that the micro-batch lacks are copied.
 
 So the stored results always equal one full run over the rows that have
 arrived, whatever their order, and work and writes are in proportion to the
@@ -20,7 +21,7 @@ touched buckets, not to the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +43,14 @@ class BucketedIngest:
 
     ``compute(rows) -> {name: DataFrame}`` turns all logged rows of some
     buckets into results. ``bucket`` gives the bucket number of an arriving row,
-    and of a result row that doesn't carry its own.
+    and of a result row that doesn't carry its own. ``by_key`` names all
+    results if those of a key come from the rows of that key alone: then only
+    arriving keys are computed.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
                  compute: Callable[[DataFrame], dict[str, DataFrame]], bucket: Column | None = None,
-                 prepare: Callable[[DataFrame], DataFrame] | None = None):
+                 prepare: Callable[[DataFrame], DataFrame] | None = None, by_key: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -55,6 +58,7 @@ class BucketedIngest:
         self.compute = compute
         self.bucket = bucket_of(key) if bucket is None else bucket
         self.prepare = prepare
+        self.by_key = by_key
 
     def table(self, name: str) -> BucketTable:
         return BucketTable(self.spark, f"{self.root}/{name}", self.key, self.bucket)
@@ -69,7 +73,22 @@ class BucketedIngest:
         rows.write.mode("append").partitionBy(BUCKET).parquet(log)
         with_bucket = StructType([*self.schema.fields]).add(BUCKET, "integer")
         logged = self.spark.read.schema(with_bucket).parquet(log).filter(F.col(BUCKET).isin(touched))
-        for name, result in self.compute(logged).items():
+        if not self.by_key:
+            for name, result in self.compute(logged).items():
+                self.table(name).replace(result, touched)
+            return
+        # A write that broke off may have left a bucket without its folder: such a bucket is computed whole.
+        complete = set.intersection(*[self.table(name).stored_buckets() for name in self.by_key])
+        complete = [b for b in touched if b in complete]
+        keys = rows.select(F.col(self.key).alias("_arrived")).distinct()
+        arrived = F.col(self.key) == F.col("_arrived")
+        in_complete = F.col(BUCKET).isin(complete)
+        renewed = logged.filter(~in_complete).unionByName(logged.filter(in_complete).join(keys, arrived, "left_semi")) if complete else logged
+        for name, result in self.compute(renewed).items():
+            result = result.withColumn(BUCKET, self.bucket)
+            if complete:
+                others = self.table(name).read_buckets(result.drop(BUCKET).schema, complete)
+                result = result.unionByName(others.join(keys, arrived, "left_anti"))
             self.table(name).replace(result, touched)
 
     def run(self, arrival_dir: str, max_files_per_trigger: int | None = None) -> None:

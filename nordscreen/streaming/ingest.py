@@ -112,7 +112,8 @@ def ratio_ingest(spark: SparkSession, root: str, buckets: int = BUCKETS, prefix:
         section_rows, _ = sinks.ratio_table_rows(facts, prefix)
         return {"facts": facts.select(*FACT_COLUMNS), "sections": section_rows, "rejects": parse.rejects()}
 
-    return BucketedIngest(spark, root, RATIO_PAYLOADS_SCHEMA, "ticker", compute, bucket_of("ticker", buckets))
+    return BucketedIngest(spark, root, RATIO_PAYLOADS_SCHEMA, "ticker", compute, bucket_of("ticker", buckets),
+                          by_key=("facts", "sections", "rejects"))
 
 
 def statement_ingest(spark: SparkSession, root: str, params: ScreenParams = ScreenParams(),
@@ -124,7 +125,8 @@ def statement_ingest(spark: SparkSession, root: str, params: ScreenParams = Scre
         table_rows = sinks.statement_table_rows(st.accepted_lines(), st.accepted_values(), prefix, params.as_of)
         return {"statements": table_rows, "units": sinks.unit_rows(st.units()), "rejects": st.rejects()}
 
-    return BucketedIngest(spark, root, STATEMENT_PAYLOADS_SCHEMA, "ticker", compute, bucket_of("ticker", buckets))
+    return BucketedIngest(spark, root, STATEMENT_PAYLOADS_SCHEMA, "ticker", compute, bucket_of("ticker", buckets),
+                          by_key=("statements", "units", "rejects"))
 
 
 def statement_table_schema(params: ScreenParams = ScreenParams()) -> StructType:

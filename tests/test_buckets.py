@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from nordscreen.config import ScreenParams
 from nordscreen.operators import prices as P
 from nordscreen.operators.buckets import BucketTable
+from nordscreen.operators.ratios import RatioParse
+from nordscreen.sources.tables import read_table
 from nordscreen.streaming import ingest
 
 SCHEMA = "ticker string, line int, value double"
@@ -87,3 +89,33 @@ def test_a_run_that_breaks_off_is_repeated(spark, scratch, monkeypatch):
     again.run(f"{scratch}/arrival")
     want = P.resolved_prices(deliveries(spark, rows))
     assert sorted(map(repr, ingest.resolved_price_table(again).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_only_arriving_companies_are_parsed_again(spark, scratch, small_dir, monkeypatch):
+    parsed = []
+
+    class Recorded(RatioParse):
+        def __init__(self, payloads):
+            parsed.append({r.ticker for r in payloads.select("ticker").collect()})
+            super().__init__(payloads)
+
+    monkeypatch.setattr(ingest, "RatioParse", Recorded)
+    stream = ingest.ratio_ingest(spark, f"{scratch}/state", buckets=1)
+    payloads = read_table(spark, small_dir, "ratio_payloads").select("ticker", "fetched_at", "payload")
+    payloads.write.parquet(f"{scratch}/arrival")
+    stream.run(f"{scratch}/arrival")
+    company = min(r.ticker for r in stream.result("facts", ingest.RATIO_FACT_SCHEMA).select("ticker").distinct().collect())
+    everything = payloads
+    for payload in ("", "no export, made up for this test"):
+        later = everything.groupBy().agg(F.lit(company).alias("ticker"), (F.max("fetched_at") + F.expr("interval 1 day")).alias("fetched_at"), F.lit(payload).alias("payload"))
+        later = spark.createDataFrame(later.collect(), payloads.schema)
+        everything = everything.unionByName(later)
+        later.write.mode("append").parquet(f"{scratch}/arrival")
+        stream.run(f"{scratch}/arrival")
+        whole = RatioParse(everything)
+        for name, schema, want in (("facts", ingest.RATIO_FACT_SCHEMA, whole.facts()), ("rejects", ingest.REJECT_SCHEMA, whole.rejects())):
+            got = stream.result(name, schema)
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+        # Next time the stored buckets count as lost, so all companies are parsed.
+        monkeypatch.setattr(BucketTable, "stored_buckets", lambda table: set())
+    assert parsed[1] == {company} and parsed[2] == parsed[0] != {company}
