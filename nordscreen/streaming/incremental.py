@@ -70,7 +70,8 @@ class BucketedIngest:
         if not touched:
             return
         log = f"{self.root}/log"
-        rows.write.mode("append").partitionBy(BUCKET).parquet(log)
+        # Without this, every task would write a small file into each bucket's folder.
+        rows.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(log)
         with_bucket = StructType([*self.schema.fields]).add(BUCKET, "integer")
         logged = self.spark.read.schema(with_bucket).parquet(log).filter(F.col(BUCKET).isin(touched))
         if not self.by_key:

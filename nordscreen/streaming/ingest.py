@@ -70,7 +70,8 @@ def price_batch_ingest(spark: SparkSession, root: str, buckets: int = BUCKETS) -
     """Price deliveries -> the stored resolved price table (greatest loaded_at,
     then batch_id, per symbol and day)."""
     def compute(rows: DataFrame) -> dict[str, DataFrame]:
-        return {"resolved": P.resolved_prices(rows).withColumn(BUCKET, _year_bucket(buckets))}
+        # Few logged rows repeat: dealing them out first sorts them once, not before and after the exchange.
+        return {"resolved": P.resolved_prices(rows.repartition("symbol", "trade_date")).withColumn(BUCKET, _year_bucket(buckets))}
 
     return BucketedIngest(spark, root, DAILY_PRICES_SCHEMA, "symbol", compute, _year_bucket(buckets))
 

@@ -91,6 +91,15 @@ def test_a_run_that_breaks_off_is_repeated(spark, scratch, monkeypatch):
     assert sorted(map(repr, ingest.resolved_price_table(again).collect())) == sorted(map(repr, want.collect()))
 
 
+def test_a_delivery_in_many_files_is_logged_in_few(spark, scratch):
+    rows = [("A.ST", dt.date(2024, 1 + d // 28, 1 + d % 28), float(d), d, d % 20) for d in range(300)]
+    deliveries(spark, rows).repartition(6).write.parquet(f"{scratch}/arrival")
+    stream = ingest.price_batch_ingest(spark, f"{scratch}/state")
+    stream.run(f"{scratch}/arrival")
+    (files,) = files_by_bucket(f"{scratch}/state/log").values()
+    assert len(files) == 1 and ingest.resolved_price_table(stream).count() == 300
+
+
 def test_only_arriving_companies_are_parsed_again(spark, scratch, small_dir, monkeypatch):
     parsed = []
 
