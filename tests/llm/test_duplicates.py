@@ -1,11 +1,12 @@
 """SimHash groups, vector groups, repeated passages and components against brute force."""
 import random
+import re
 
 import numpy as np
 import xxhash
 
 from nordscreen.llm.components import connected_components
-from nordscreen.llm.passages import passage_groups, repeated_passages
+from nordscreen.llm.passages import passage_groups, promising, repeated_passages, shared_passages
 from nordscreen.llm.pivots import vector_groups
 from nordscreen.llm.simhash import fingerprint_links, hash_spans, simhash_groups
 from tests.llm.conftest import SCHEMA, invented_text
@@ -152,3 +153,27 @@ def test_copies_are_listed_with_their_first_document(spark):
     docs = spark.createDataFrame([(i, text) for i in range(40)] + [(50, f"{text} more"), (51, "short text"), (52, "short text")], "doc_id long, text string")
     found = {r.doc_id: (r.other, r.start, r.end, r.equal_words) for r in repeated_passages(docs).collect()}
     assert found == {i: (0, 0, 70, 70) for i in [*range(1, 40), 50]}
+
+
+def test_words_are_dealt_out_by_key_once(spark, odd_docs):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = repeated_passages(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(re.findall(r"FileScan parquet \[key#\d+L?,words#\d+\]", plan)) == 1
+
+
+def test_lone_matches_need_enough_equal_words():
+    here, there = np.random.default_rng(11).integers(0, 1 << 16, (2, 700)).astype(np.uint16)
+    there[300:360] = here[200:260]
+    there[305:360:6] += 1
+    there[500:504] = here[10:14]
+    passage, chance, chain = (np.array(m) for m in ([[200, 300, 2]], [[10, 500, 1]], [[10, 500, 1], [20, 510, 1]]))
+    kept = promising([passage, chance, chain], here, there, 40)
+    assert [c.tolist() for c in kept] == [passage.tolist(), chain.tolist()]
+    assert shared_passages(chance, here, there, 50, 0.8) == [] and len(shared_passages(passage, here, there, 50, 0.8)) == 1
